@@ -46,4 +46,4 @@ def fold_accents(c) -> Column:
 
 def normalize_person_name(c) -> Column:
     """Trim, collapse inner white space to one space and upper-case; accents are kept."""
-    return F.upper(F.regexp_replace(F.trim(_col(c)), r"\s+", " "))
+    return F.upper(F.trim(F.regexp_replace(_col(c), r"\s+", " ")))

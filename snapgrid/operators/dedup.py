@@ -47,7 +47,8 @@ def first_per_key(
     packed = F.struct(*[F.col(c) for c in order + payload])
     agg = F.max(packed) if last else F.min(packed)
     picked = df.groupBy(*group_cols).agg(agg.alias(_PICK))
-    return picked.select(*[F.col(c) for c in key], *[F.col(f"{_PICK}.{c}").alias(c) for c in order + payload]).select(*df.columns)
+    rest = [c for c in order + payload if c not in key]
+    return picked.select(*[F.col(c) for c in key], *[F.col(f"{_PICK}.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

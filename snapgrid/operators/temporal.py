@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapgrid.operators.dedup import first_per_key
-from snapgrid.operators.joins import sized_broadcast
+from snapgrid.operators.joins import DEFAULT_BROADCAST_LIMIT, estimated_bytes
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
@@ -40,6 +40,7 @@ def asof_join(
     columns: Mapping[str, str],
     *,
     snapshot_as: str | None = None,
+    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
     """Backward, inclusive, inner as-of join: each left row takes the right row of the same
     ``by`` with the latest ``right_on`` at or before its ``left_on``; rows with none are dropped.
@@ -48,7 +49,10 @@ def asof_join(
     number is bounded by entities x dates, so the fact side never takes part
     in a range join: it meets the resolved probes in an equi-join, broadcast
     when the resolved side is small and shuffled (with skew splitting) when
-    it is not.
+    it is not. Each probe matches at most one interval, so the resolved side
+    is no larger than probes plus intervals; that bound decides the broadcast,
+    and beyond it the resolved side is the hash-join build side of a shuffle
+    join, so the fact side is never broadcast.
     """
     by = list(by)
     intervals = validity_intervals(right, by, right_on)
@@ -65,7 +69,12 @@ def asof_join(
         *[F.col(p).alias(b) for p, b in zip(probe_names, by)],
         F.col("__probe_on").alias(left_on), *picked,
     )
-    return left.join(sized_broadcast(resolved), by + [left_on], "inner")
+    sizes = [estimated_bytes(probes), estimated_bytes(intervals)]
+    if all(s is not None for s in sizes) and sum(sizes) <= broadcast_limit:
+        resolved = F.broadcast(resolved)
+    else:
+        resolved = resolved.hint("shuffle_hash")
+    return left.join(resolved, by + [left_on], "inner")
 
 
 def change_runs(

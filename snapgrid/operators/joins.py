@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest estimated size (bytes) a side may have to get an explicit broadcast hint.
-DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
     """Catalyst's size estimate of a DataFrame's optimized plan, or None if unknown."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     except Exception:
         return None
+    return int(size if isinstance(size, int) else str(size))
 
 
 def sized_broadcast(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:

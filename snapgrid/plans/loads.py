@@ -158,11 +158,12 @@ def load(wh: Warehouse, p: Prepared, *, fail_on_invalid: bool = False) -> dict:
     if spec.partition_by:
         months = [r[0] for r in valid.select("competencia").distinct().collect()]
         stored = stored.where(F.col("competencia").isin(months))
-    fresh = append_if_absent(valid, stored, spec.key, p.order).select(*p.columns)
+    # Materialised before the append: the write never re-reads the table it extends, and
+    # numbering samples and reads these rows rather than recomputing the deduplication.
+    fresh = append_if_absent(valid, stored, spec.key, p.order).select(*p.columns).checkpoint()
     if spec is PRODUCTION:
         top = stored_table(wh, spec).agg(F.max("id")).first()[0] or 0
         fresh = assign_ids(fresh.withColumn("id", F.lit(None).cast("bigint")), FACT_ID_ORDER, int(top))
-    fresh = fresh.checkpoint()
     inserted = fresh.count()
     if inserted:
         wh.append(fresh, spec.name, spec.partition_by)

@@ -87,3 +87,13 @@ def referencing_counts(parents: DataFrame, key: Sequence[str],
     joined = keys.join(counts, list(key), "left")
     rows = F.coalesce("referencing_rows", F.lit(0)).cast("bigint")
     return joined.select(*key, rows.alias("referencing_rows"), (rows == 0).alias("deletable"))
+
+
+def orphan_preflight(df: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Distinct ``key`` values of a batch with no exact parent row. A load stops or
+    quarantines on any result. The batch's keys are reduced with partial aggregation
+    before the anti join."""
+    keys = df.select(*key)
+    for c in key:
+        keys = keys.where(F.col(c).isNotNull())
+    return keys.distinct().join(parent.select(*key).distinct(), list(key), "left_anti")

@@ -219,15 +219,16 @@ def rule_coverage_by_facility(production: DataFrame, rules: DataFrame) -> DataFr
 def procedure_rejection_rates(production: DataFrame, procedures: DataFrame) -> DataFrame:
     """Per procedure: facts, rejected facts, rejection rate and lift over the overall rate."""
     facts = production_facts(production, [])
+    # The per-procedure table is small; it is materialised once so that the overall
+    # rate (two numbers for the driver) and the output both read it.
     per_proc = facts.groupBy("cod_proced").agg(
         F.count(F.lit(1)).alias("facts"), _count_if(_rejected()).alias("rejected_facts"),
-    )
-    # Overall totals: a window over the per-procedure rows, whose number the
-    # procedure catalog bounds.
-    everything = Window.partitionBy()
-    overall = _ratio(F.sum("rejected_facts").over(everything), F.sum("facts").over(everything))
-    rated = per_proc.withColumn("rate", _ratio(F.col("rejected_facts"), F.col("facts"))).withColumn("__overall", overall)
-    rated = rated.withColumn("lift", F.when(F.col("__overall") > 0, F.col("rate") / F.col("__overall")))
+    ).checkpoint()
+    totals = per_proc.agg(F.sum("rejected_facts"), F.sum("facts")).first()
+    overall = (totals[0] / totals[1]) if totals[1] else None
+    rated = per_proc.withColumn("rate", _ratio(F.col("rejected_facts"), F.col("facts")))
+    lift = F.col("rate") / F.lit(overall) if overall else F.lit(None).cast("double")
+    rated = rated.withColumn("lift", lift)
     named = catalog_enrich(rated, procedures, "cod_proced", {"descricao": "descricao"})
     return named.select("cod_proced", "descricao", "facts", "rejected_facts", "rate", "lift")
 

@@ -82,3 +82,17 @@ def test_typed_conform_binds_by_name_and_fills_absent(spark):
     row = typed_conform(staff, SPECS["staff"]).first()
     assert row["competencia"].isoformat() == "2024-01-01" and row["ch_outros"] == 40
     assert row["vinculo"] == "" and row["cns"] is None
+
+
+def test_fact_records_attach_exact_month_only(spark, odd):
+    from snapgrid.plans.fact_records import fact_facility_records_job
+    from snapgrid.plans.facts import production_facts
+    t = SourceTables(spark, odd)
+    out = fact_facility_records_job(spark, odd)
+    assert out.count() == production_facts(t.production, []).count()
+    known = t.snapshots.select("cod_cnes", "competencia").distinct()
+    with_record = out.where(F.col("facility").isNotNull())
+    assert with_record.count() == out.join(known, ["cod_cnes", "competencia"], "left_semi").count()
+    sample = with_record.select("cod_cnes", "competencia", "facility.nome_fantasia").limit(20).collect()
+    names = {(r[0], r[1]): r[2] for r in t.snapshots.select("cod_cnes", "competencia", "nome_fantasia").collect()}
+    assert all(names[(r[0], r[1])] == r[2] for r in sample)

@@ -62,3 +62,25 @@ def test_initial_load_stops_at_first_failing_table(spark, odd):
         if r["status"] == "loaded":
             assert r["rows_read"] == r["rows_inserted"] + r["rows_skipped"] + r["rows_invalid"]
             assert r["rows_invalid"] == 0
+
+
+def test_incremental_month_resumes_after_partial_write(spark, sf001):
+    t = SourceTables(spark, sf001)
+    from snapgrid.plans.production_reports import batch_month
+    month = t.production.agg(F.max(batch_month(F.col("source_file")))).first()[0]
+    prepared = lambda df: L.prepare_production(df, t.snapshots, t.procedures, t.occupations)
+    earlier = t.production.where(batch_month(F.col("source_file")) < F.lit(month))
+    this = t.production.where(batch_month(F.col("source_file")) == F.lit(month))
+    cols = PRODUCTION.column_names + ["is_glosada"]
+    outcomes = []
+    for partial in (False, True):
+        wh = Warehouse.fresh(spark, "resume")
+        L.load(wh, prepared(earlier))
+        if partial:
+            L.load(wh, prepared(this.where(F.col("line_no") <= 20)))
+        L.incremental_month(spark, t, wh, month)
+        rerun = L.incremental_month(spark, t, wh, month)
+        assert rerun["rows_inserted"] == 0
+        rows = [tuple(r) for r in L.stored_table(wh, PRODUCTION).select(*cols).collect()]
+        outcomes.append(sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r)))
+    assert outcomes[0] == outcomes[1]

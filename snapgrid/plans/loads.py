@@ -166,7 +166,7 @@ def load(wh: Warehouse, p: Prepared, *, fail_on_invalid: bool = False) -> dict:
         fresh = assign_ids(fresh.withColumn("id", F.lit(None).cast("bigint")), FACT_ID_ORDER, int(top))
     inserted = fresh.count()
     if inserted:
-        wh.append(fresh, spec.name, spec.partition_by)
+        wh.append(fresh, spec.name, spec.partition_by, sort_by=[c for c in spec.key if c != "competencia"])
     return _report(spec.name, read, inserted, read - invalid - inserted, invalid, "loaded")
 
 

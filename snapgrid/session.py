@@ -19,6 +19,21 @@ DEFAULT_CONF = {
 }
 
 
+# Starting points for a large cluster: let adaptive execution size shuffle partitions
+# from measured bytes, split skewed join partitions, and read Parquet in splits that fit
+# executor memory. Shuffle partitions are an upper bound that adaptive execution coalesces.
+CLUSTER_CONF = {
+    **DEFAULT_CONF,
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "snapgrid") -> SparkSession:
     """A local session configured like the cluster jobs expect."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)

@@ -84,3 +84,14 @@ def test_incremental_month_resumes_after_partial_write(spark, sf001):
         rows = [tuple(r) for r in L.stored_table(wh, PRODUCTION).select(*cols).collect()]
         outcomes.append(sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r)))
     assert outcomes[0] == outcomes[1]
+
+
+def test_sliced_append_bounds_file_rows(spark, sf001, tmp_path):
+    t = SourceTables(spark, sf001)
+    from snapgrid.sources.warehouse import sliced
+    facts = t.production.select("cod_cnes", "competencia", "cod_proced").where(F.col("competencia") < "2020-01-01")
+    out = sliced(facts, ["competencia"], ["cod_cnes"], rows_per_file=20)
+    per_task = out.groupBy(F.spark_partition_id().alias("p"), "competencia").count().collect()
+    biggest = facts.groupBy("competencia").count().agg(F.max("count")).first()[0]
+    assert max(r["count"] for r in per_task) < biggest
+    assert out.count() == facts.count()

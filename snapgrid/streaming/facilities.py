@@ -47,7 +47,8 @@ def upsert_batch(batch: DataFrame, target_path: str) -> None:
 def run_facility_upsert(spark: SparkSession, input_dir: str, schema: T.StructType, target_path: str,
                         checkpoint_path: str, files_per_batch: int = 4) -> None:
     """Consume the snapshot files present in ``input_dir`` and merge each batch by cod_cnes."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(input_dir)
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+              .option("recursiveFileLookup", "true").parquet(input_dir))
     query = (stream.writeStream.foreachBatch(lambda df, epoch: upsert_batch(df, target_path))
              .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
     query.awaitTermination()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from snapgrid.functions import blanks_to_null, parse_int_prefix, rejection_flag, status_sentinel
 from snapgrid.functions.numbers import has_no_leading_int
+from snapgrid.operators.conform import type_checks, typed_conform
 from snapgrid.operators.integrity import with_reference_flag
 from snapgrid.operators.loading import append_if_absent, assign_ids, quarantine_reason
 from snapgrid.plans.production_reports import batch_month
@@ -70,14 +71,15 @@ def prepare_aps(raw: DataFrame, occupations: DataFrame) -> Prepared:
 
 def prepare_facilities(raw: DataFrame) -> Prepared:
     spec = FACILITIES
-    rows = blanks_to_null(raw.select(*spec.column_names))
-    return Prepared(spec, rows, _required(spec.required), spec.column_names, spec.column_names)
+    rows = blanks_to_null(typed_conform(raw, spec, flag_types=True))
+    checks = type_checks(rows) + _required(spec.required)
+    return Prepared(spec, rows, checks, spec.column_names, spec.column_names)
 
 
 def prepare_rules(raw: DataFrame, procedures: DataFrame, occupations: DataFrame) -> Prepared:
     spec = RULES
-    rows = blanks_to_null(raw.select(*spec.column_names))
-    checks = _required(spec.required)
+    rows = blanks_to_null(typed_conform(raw, spec, flag_types=True))
+    checks = type_checks(rows) + _required(spec.required)
     rows = _reference(rows, blanks_to_null(procedures.select("cod_proced")), ["cod_proced"], ["cod_proced"],
                       "unknown_cod_proced", checks)
     rows = _reference(rows, blanks_to_null(occupations.select("cod_cbo")), ["cod_cbo"], ["cod_cbo"],
@@ -96,8 +98,8 @@ def _named_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def prepare_staff(raw: DataFrame, snapshots: DataFrame, occupations: DataFrame) -> Prepared:
     spec = STAFF
-    rows = blanks_to_null(raw.select(*LINE_ORDER, *spec.column_names))
-    checks = _required(spec.required)
+    rows = blanks_to_null(typed_conform(raw, spec, keep=LINE_ORDER, flag_types=True, skip=HOURS_COLUMNS))
+    checks = type_checks(rows) + _required(spec.required)
     for c in HOURS_COLUMNS:
         rows = rows.withColumn(f"__malformed_{c}", has_no_leading_int(c))
         checks.append((f"malformed_{c}", F.col(f"__malformed_{c}")))
@@ -114,9 +116,9 @@ def prepare_production(raw: DataFrame, snapshots: DataFrame, procedures: DataFra
                        occupations: DataFrame) -> Prepared:
     spec = PRODUCTION
     text = [c for c in spec.column_names if spec.type_of(c) == "string" and c != "situacao"]
-    rows = blanks_to_null(raw.select(*LINE_ORDER, *spec.column_names), text)
+    rows = blanks_to_null(typed_conform(raw, spec, keep=LINE_ORDER, flag_types=True), text)
     rows = rows.withColumn("situacao", status_sentinel("situacao"))
-    checks = _required(spec.required)
+    checks = type_checks(rows) + _required(spec.required)
     rows = _reference(rows, blanks_to_null(procedures.select("cod_proced")), ["cod_proced"], ["cod_proced"],
                       "unknown_cod_proced", checks)
     rows = _reference(rows, blanks_to_null(occupations.select("cod_cbo")), ["cod_cbo"], ["cod_cbo"],

@@ -95,3 +95,31 @@ def test_sliced_append_bounds_file_rows(spark, sf001, tmp_path):
     biggest = facts.groupBy("competencia").count().agg(F.max("count")).first()[0]
     assert max(r["count"] for r in per_task) < biggest
     assert out.count() == facts.count()
+
+
+def test_text_input_quarantines_malformed_values(spark, sf001):
+    t = SourceTables(spark, sf001)
+    snap = t.snapshots.where(F.col("nome_fantasia").isNotNull()).select("cod_cnes", "competencia").first()
+    proc = t.procedures.first()["cod_proced"]
+    occ = t.occupations.first()["cod_cbo"]
+    day = snap["competencia"].isoformat()
+    # Made-up text lines: good, unit suffix, malformed quantity, overflowing money, bad date.
+    lines = [
+        ("f.csv", "1", snap["cod_cnes"], day, proc, occ, "10", "10", "1.005", "", None),
+        ("f.csv", "2", snap["cod_cnes"], day, proc, occ, "40h", "12.7", None, None, "X"),
+        ("f.csv", "3", snap["cod_cnes"], day, proc, occ, "abc", "1", None, None, "Y"),
+        ("f.csv", "4", snap["cod_cnes"], day, proc, occ, "1", "1", "10000000000", None, "Z"),
+        ("f.csv", "5", snap["cod_cnes"], "2024-13-01", proc, occ, "1", "1", None, None, "W"),
+    ]
+    cols = ["source_file", "line_no", "cod_cnes", "competencia", "cod_proced", "cod_cbo", "qtd_apresentada",
+            "qtd_aprovada", "val_apresentado", "val_aprovado", "situacao"]
+    raw = spark.createDataFrame(lines, ", ".join(f"{c} string" for c in cols)) \
+        .withColumn("line_no", F.col("line_no").cast("bigint"))
+    wh = Warehouse.fresh(spark, "text-load")
+    report = L.load(wh, L.prepare_production(raw, t.snapshots, t.procedures, t.occupations))
+    assert (report["rows_inserted"], report["rows_invalid"]) == (2, 3)
+    stored = {r["situacao"]: r for r in L.stored_table(wh, PRODUCTION).collect()}
+    assert str(stored[""]["val_apresentado"]) == "1.01" and stored[""]["val_aprovado"] is None
+    assert (stored["X"]["qtd_apresentada"], stored["X"]["qtd_aprovada"]) == (40, 12)
+    reasons = {r["line_no"]: r["reason"] for r in spark.read.parquet(wh.path("production__quarantine")).collect()}
+    assert reasons == {3: "malformed_qtd_apresentada", 4: "malformed_val_apresentado", 5: "malformed_competencia"}

@@ -118,3 +118,24 @@ def test_assign_ids_continue_and_keep(spark):
     out = {r["k"]: r["id"] for r in assign_ids(df, ["k"], 100, partitions=4).collect()}
     assert out["kept"] == 7
     assert [out[f"k{i:03d}"] for i in range(50)] == list(range(101, 151))
+
+
+def test_rule_classification_renames_old_natures(spark):
+    from snapgrid.plans.cleaning import classify_rules
+    # Made-up rule lines and catalog.
+    rules = spark.createDataFrame([(1, "p", "c", "Exame Lab (antigo)", None, "APS")],
+                                  "line_no long, cod_proced string, cod_cbo string, natureza string, "
+                                  "especialidade string, nivel_atencao string")
+    procs = spark.createDataFrame([("p", "HEMOGRAMA")], "cod_proced string, descricao string")
+    row = classify_rules(rules, procs, {"Exame Lab (antigo)": "Exame Laboratorial"}).first()
+    assert (row["natureza"], row["nivel_atencao"]) == ("Exame Laboratorial", "APOIO_DIAGNOSTICO")
+    assert classify_rules(rules, procs).first()["nivel_atencao"] == "APS"
+
+
+def test_primary_care_list_overall_equals_union_of_months(spark, sf001):
+    from snapgrid.plans.staff_reports import derive_primary_care_list
+    from snapgrid.sources.tables import SourceTables
+    t = SourceTables(spark, sf001)
+    overall = {r["cod_cbo"] for r in derive_primary_care_list(t.staff, t.aps_list, by_month=False).collect()}
+    monthly = {r["cod_cbo"] for r in derive_primary_care_list(t.staff, t.aps_list).collect()}
+    assert overall == monthly and overall

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,10 +16,20 @@ CURRENT_SCHEMA = T.StructType([
     T.StructField("cod_cnes", T.StringType()), T.StructField("competencia", T.DateType()),
     T.StructField("nome_fantasia", T.StringType()), T.StructField("tipo_estabelecimento", T.StringType()),
     T.StructField("nivel_atencao", T.StringType()), T.StructField("status", T.StringType()),
+])
+# Stored layout: <target>/version=<batch id>/attempt=<id>/bucket=<b>/*.parquet, and one
+# commit marker row per written bucket under <target>/_commits.
+STORED_SCHEMA = T.StructType(CURRENT_SCHEMA.fields + [
+    T.StructField("version", T.LongType()), T.StructField("attempt", T.StringType()),
+    T.StructField("bucket", T.IntegerType()),
+])
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()), T.StructField("attempt", T.StringType()),
     T.StructField("bucket", T.IntegerType()),
 ])
 # Hash buckets of the current-state table: a batch rewrites only the buckets it touches.
 BUCKETS = 64
+VERSION_KEY = ["bucket", "version", "attempt"]
 
 
 def bucket_of(col) -> F.Column:
@@ -31,17 +43,53 @@ def merge_snapshots(batch: DataFrame, current: DataFrame) -> DataFrame:
     return latest_snapshot(rows, ["cod_cnes"], "competencia").withColumn("bucket", bucket_of("cod_cnes"))
 
 
-def upsert_batch(batch: DataFrame, target_path: str) -> None:
+def committed_versions(spark: SparkSession, target_path: str) -> DataFrame:
+    """The commit markers: (version, attempt, bucket) for every bucket a finished batch wrote."""
+    return read_store(spark, f"{target_path}/_commits", COMMIT_SCHEMA)
+
+
+def live_rows(spark: SparkSession, target_path: str, buckets=None) -> DataFrame:
+    """Rows of the latest committed version of each bucket.
+
+    Version folders without a commit marker (a batch that stopped part way) and
+    versions superseded by a later commit of the same bucket are not read. The
+    marker side holds at most one row per bucket after the aggregation, so it is
+    broadcast, and the join on partition columns prunes the scan to those folders.
+    """
+    commits = committed_versions(spark, target_path)
+    if buckets is not None:
+        commits = commits.where(F.col("bucket").isin(buckets))
+    latest = (commits.groupBy("bucket").agg(F.max(F.struct("version", "attempt")).alias("v"))
+              .select("bucket", "v.version", "v.attempt"))
+    stored = read_store(spark, target_path, STORED_SCHEMA)
+    if buckets is not None:
+        stored = stored.where(F.col("bucket").isin(buckets))
+    return stored.join(F.broadcast(latest), VERSION_KEY, "left_semi")
+
+
+def upsert_batch(batch: DataFrame, target_path: str, batch_id: int) -> None:
+    """Merge one micro-batch into the current-state table as a new version.
+
+    Nothing stored is rewritten: the touched buckets are written to a fresh folder,
+    then a single-file marker commits them. A crash before the marker leaves the
+    earlier versions in force; a replayed batch id that already committed is skipped.
+    """
     spark = batch.sparkSession
+    commits = committed_versions(spark, target_path)
+    if commits.where(F.col("version") == batch_id).limit(1).count() > 0:
+        return
     incoming = batch.where(F.col("cod_cnes").isNotNull() & F.col("competencia").isNotNull()) \
         .select(*CURRENT_COLUMNS).withColumn("bucket", bucket_of("cod_cnes"))
     buckets = [r[0] for r in incoming.select("bucket").distinct().collect()]
     if not buckets:
         return
-    current = read_store(spark, target_path, CURRENT_SCHEMA).where(F.col("bucket").isin(buckets))
+    current = live_rows(spark, target_path, buckets)
     merged = merge_snapshots(incoming, current).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(target_path))
+    attempt = uuid.uuid4().hex
+    merged.write.mode("errorifexists").partitionBy("bucket").parquet(
+        f"{target_path}/version={batch_id}/attempt={attempt}")
+    marker = spark.createDataFrame([(batch_id, attempt, b) for b in buckets], COMMIT_SCHEMA)
+    marker.coalesce(1).write.mode("append").parquet(f"{target_path}/_commits")
 
 
 def run_facility_upsert(spark: SparkSession, input_dir: str, schema: T.StructType, target_path: str,
@@ -49,7 +97,7 @@ def run_facility_upsert(spark: SparkSession, input_dir: str, schema: T.StructTyp
     """Consume the snapshot files present in ``input_dir`` and merge each batch by cod_cnes."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .option("recursiveFileLookup", "true").parquet(input_dir))
-    query = (stream.writeStream.foreachBatch(lambda df, epoch: upsert_batch(df, target_path))
+    query = (stream.writeStream.foreachBatch(lambda df, epoch: upsert_batch(df, target_path, epoch))
              .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception():
@@ -57,4 +105,4 @@ def run_facility_upsert(spark: SparkSession, input_dir: str, schema: T.StructTyp
 
 
 def current_facilities(spark: SparkSession, target_path: str) -> DataFrame:
-    return read_store(spark, target_path, CURRENT_SCHEMA).select(*CURRENT_COLUMNS)
+    return live_rows(spark, target_path).select(*CURRENT_COLUMNS)

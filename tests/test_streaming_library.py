@@ -66,3 +66,23 @@ def test_upsert_keeps_latest_whatever_the_order(spark):
     got = sorted((r["cod_cnes"], r["competencia"], r["nome_fantasia"])
                  for r in facilities.current_facilities(spark, f"{root}/current").collect())
     assert got == [("1", M2, "new"), ("2", M1, "x")]
+
+
+def test_upsert_survives_a_stop_before_commit_and_a_replay(spark):
+    root = scratch_path(spark, "upsert-crash")
+    target = f"{root}/current"
+    schema = facilities.CURRENT_SCHEMA
+    facilities.upsert_batch(spark.createDataFrame([("1", M1, "old", None, None, "ATIVO"),
+                                                   ("2", M1, "x", None, None, None)], schema), target, 0)
+    # A batch that stopped after writing its rows but before its commit marker:
+    # made-up rows that must never become visible.
+    stray = spark.createDataFrame([("1", M2, "stray", None, None, None)], schema) \
+        .withColumn("bucket", facilities.bucket_of("cod_cnes"))
+    stray.write.partitionBy("bucket").parquet(f"{target}/version=1/attempt=stopped")
+    assert sorted(r["nome_fantasia"] for r in facilities.current_facilities(spark, target).collect()) == ["old", "x"]
+    # The replay of batch 1 commits; a second replay of the same id changes nothing.
+    facilities.upsert_batch(spark.createDataFrame([("1", M2, "new", None, None, "ATIVO")], schema), target, 1)
+    facilities.upsert_batch(spark.createDataFrame([("2", M2, "other", None, None, None)], schema), target, 1)
+    got = sorted((r["cod_cnes"], r["competencia"], r["nome_fantasia"])
+                 for r in facilities.current_facilities(spark, target).collect())
+    assert got == [("1", M2, "new"), ("2", M1, "x")]

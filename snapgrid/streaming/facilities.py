@@ -29,7 +29,6 @@ COMMIT_SCHEMA = T.StructType([
 ])
 # Hash buckets of the current-state table: a batch rewrites only the buckets it touches.
 BUCKETS = 64
-VERSION_KEY = ["bucket", "version", "attempt"]
 
 
 def bucket_of(col) -> F.Column:
@@ -52,19 +51,20 @@ def live_rows(spark: SparkSession, target_path: str, buckets=None) -> DataFrame:
     """Rows of the latest committed version of each bucket.
 
     Version folders without a commit marker (a batch that stopped part way) and
-    versions superseded by a later commit of the same bucket are not read. The
-    marker side holds at most one row per bucket after the aggregation, so it is
-    broadcast, and the join on partition columns prunes the scan to those folders.
+    versions superseded by a later commit of the same bucket are never listed or
+    read: the live set has at most one entry per bucket (``BUCKETS``), so it is
+    brought to the driver and read as explicit folders.
     """
     commits = committed_versions(spark, target_path)
     if buckets is not None:
         commits = commits.where(F.col("bucket").isin(buckets))
     latest = (commits.groupBy("bucket").agg(F.max(F.struct("version", "attempt")).alias("v"))
-              .select("bucket", "v.version", "v.attempt"))
-    stored = read_store(spark, target_path, STORED_SCHEMA)
-    if buckets is not None:
-        stored = stored.where(F.col("bucket").isin(buckets))
-    return stored.join(F.broadcast(latest), VERSION_KEY, "left_semi")
+              .select("bucket", "v.version", "v.attempt").collect())
+    if not latest:
+        return spark.createDataFrame([], STORED_SCHEMA)
+    folders = [f"{target_path}/version={r['version']}/attempt={r['attempt']}/bucket={r['bucket']}"
+               for r in latest]
+    return spark.read.schema(STORED_SCHEMA).option("basePath", target_path).parquet(*folders)
 
 
 def upsert_batch(batch: DataFrame, target_path: str, batch_id: int) -> None:

@@ -172,6 +172,36 @@ def load(wh: Warehouse, p: Prepared, *, fail_on_invalid: bool = False) -> dict:
     return _report(spec.name, read, inserted, read - invalid - inserted, invalid, "loaded")
 
 
+def load_by_file(p: Prepared, stored: DataFrame) -> DataFrame:
+    """What a load of ``p`` into ``stored`` does to each extract file.
+
+    One row per source_file: lines read, inserted, skipped (a later line of a key
+    already taken from this extract or already stored, such as a professional's
+    second team at one facility) and quarantined, with the quarantined lines per
+    failing check. Two partial-then-final aggregations, so a file holding most of
+    the lines is still counted in parallel.
+    """
+    tagged = p.rows.withColumn("__reason", quarantine_reason(p.checks)).checkpoint()
+    valid = tagged.where(F.col("__reason").isNull()).select(*dict.fromkeys(p.order + p.columns))
+    fresh = append_if_absent(valid, stored, p.spec.key, p.order)
+    outcomes = tagged.select("source_file", F.col("__reason").alias("reason"), F.lit(False).alias("inserted")) \
+        .unionByName(fresh.select("source_file", F.lit(None).cast("string").alias("reason"),
+                                  F.lit(True).alias("inserted")))
+    per = outcomes.groupBy("source_file", "reason", "inserted").agg(F.count(F.lit(1)).alias("n"))
+    quarantined = F.col("reason").isNotNull()
+    out = per.groupBy("source_file").agg(
+        F.sum(F.when(~F.col("inserted"), F.col("n")).otherwise(0)).alias("lines_read"),
+        F.sum(F.when(F.col("inserted"), F.col("n")).otherwise(0)).alias("lines_inserted"),
+        F.sum(F.when(quarantined, F.col("n")).otherwise(0)).alias("lines_quarantined"),
+        F.map_from_entries(F.collect_list(F.when(quarantined, F.struct("reason", "n")))).alias("quarantine_reasons"),
+    )
+    return out.select(
+        "source_file", "lines_read", "lines_inserted",
+        (F.col("lines_read") - F.col("lines_inserted") - F.col("lines_quarantined")).alias("lines_skipped"),
+        "lines_quarantined", "quarantine_reasons",
+    )
+
+
 def _report(table, read, inserted, skipped, invalid, status) -> dict:
     return dict(table_name=table, rows_read=read, rows_inserted=inserted, rows_skipped=skipped,
                 rows_invalid=invalid, status=status)
@@ -224,6 +254,13 @@ def load_staff_links_job(spark: SparkSession, folder: str) -> DataFrame:
     return _single_load(spark, prepare_staff(t.staff, t.snapshots, t.occupations), "staff")
 
 
+def staff_load_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per staff extract file, the outcome of a first load of the staff links."""
+    t = SourceTables(spark, folder)
+    wh = Warehouse.fresh(spark, "staff-by-file")
+    return load_by_file(prepare_staff(t.staff, t.snapshots, t.occupations), stored_table(wh, STAFF))
+
+
 def load_production_job(spark: SparkSession, folder: str) -> DataFrame:
     t = SourceTables(spark, folder)
     return _single_load(spark, prepare_production(t.production, t.snapshots, t.procedures, t.occupations),

@@ -123,3 +123,19 @@ def test_text_input_quarantines_malformed_values(spark, sf001):
     assert (stored["X"]["qtd_apresentada"], stored["X"]["qtd_aprovada"]) == (40, 12)
     reasons = {r["line_no"]: r["reason"] for r in spark.read.parquet(wh.path("production__quarantine")).collect()}
     assert reasons == {3: "malformed_qtd_apresentada", 4: "malformed_val_apresentado", 5: "malformed_competencia"}
+
+
+def test_staff_report_by_file_adds_up_to_the_load(spark, odd):
+    t = SourceTables(spark, odd)
+    by_file = L.staff_load_report_job(spark, odd).collect()
+    report = L.load(Warehouse.fresh(spark, "staff-totals"), L.prepare_staff(t.staff, t.snapshots, t.occupations))
+    totals = {k: sum(r[k] for r in by_file)
+              for k in ("lines_read", "lines_inserted", "lines_skipped", "lines_quarantined")}
+    assert totals == {"lines_read": report["rows_read"], "lines_inserted": report["rows_inserted"],
+                      "lines_skipped": report["rows_skipped"], "lines_quarantined": report["rows_invalid"]}
+    raw = {r["source_file"]: r["count"] for r in t.staff.groupBy("source_file").count().collect()}
+    assert {r["source_file"]: r["lines_read"] for r in by_file} == raw
+    for r in by_file:
+        assert sum(r["quarantine_reasons"].values()) == r["lines_quarantined"]
+        assert r["lines_skipped"] >= 0
+    assert report["rows_skipped"] > 0 and report["rows_invalid"] > 0

@@ -1,11 +1,9 @@
-"""Connected components of a bipartite membership graph, by min-label propagation.
-
-Entities (for example facilities) are linked through shared members (for
-example professionals). No entity pairs are ever emitted: labels alternate
-between the two sides (entity -> member -> entity), each step a grouped
-``min`` with partial aggregation, so a member shared by a huge number of
-entities costs one row per map task. Lineage is cut with reliable
-checkpoints in the session's checkpoint folder.
+"""Connected components by star contraction.
+
+Each round links every node's larger neighbours to its smallest neighbour, then does the same
+for its smaller neighbours. Long chains shorten by a constant factor in each round, so the
+rounds grow with the logarithm of the longest chain, not with its length. Links are aggregated
+with partial minima, never gathered per node, and every round is written to the shared folder.
 """
 
 from __future__ import annotations
@@ -13,27 +11,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapgrid.session import scratch_path
+
+
+def _written(links: DataFrame) -> tuple[DataFrame, tuple]:
+    """The links from their files, with their number and a checksum."""
+    path = scratch_path(links.sparkSession, "links")
+    links.write.parquet(path)
+    links = links.sparkSession.read.schema(links.schema).parquet(path)
+    state = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+    return links, tuple(state)
+
+
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, component) for each node that a link ties to another one; a component is named
+    after its smallest node. Links with a null end are ignored."""
+    a, b = F.col(left), F.col(right)
+    star = links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
+    star, state = _written(star)
+    while state[0]:
+        both = star.select(F.col("high").alias("node"), F.col("low").alias("other")).union(star.select("low", "high"))
+        lowest = both.groupBy("node").agg(F.min("other").alias("least"))
+        lowest = lowest.select("node", F.least("node", "least").alias("least"))
+        large = both.where("other > node").join(lowest, "node").select(F.col("other").alias("high"), F.col("least").alias("low")).distinct()
+        lowest = large.groupBy("high").agg(F.min("low").alias("least"))
+        small = large.join(lowest, "high").select(F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low")).alias("high"),
+                                                  F.col("least").alias("low"))
+        before = state
+        star, state = _written(small.union(lowest).distinct())
+        if state == before:
+            break
+    return star.select(F.col("high").alias("node"), F.col("low").alias("component")).union(star.select("low", "low").distinct())
+
 
-def bipartite_components(links: DataFrame, entity: str, member: str, *,
-                         max_rounds: int = 200, checkpoint_every: int = 3) -> DataFrame:
+def bipartite_components(links: DataFrame, entity: str, member: str) -> DataFrame:
     """Label each entity of ``links`` (entity, member) with the smallest entity of its
-    component. Returns (entity, component). Iterates to a fixed point."""
-    edges = links.select(entity, member).where(F.col(entity).isNotNull() & F.col(member).isNotNull()).distinct()
-    edges = edges.checkpoint()
-    labels = links.select(entity).where(F.col(entity).isNotNull()).distinct().withColumn("label", F.col(entity))
-    labels = labels.checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        member_label = edges.join(labels, entity).groupBy(member).agg(F.min("label").alias("label"))
-        reached = edges.join(member_label, member).groupBy(entity).agg(F.min("label").alias("__new"))
-        updated = labels.join(reached, entity, "left").select(
-            entity,
-            F.least(F.col("label"), F.coalesce(F.col("__new"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("__new"), F.col("label")) < F.col("label")).alias("__changed"),
-        )
-        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
-        changed = updated.where("__changed").count()
-        labels.unpersist()
-        labels = updated.drop("__changed")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    component: (entity, component). Entities that share a member are connected; each is linked
+    to the member's smallest entity, so no pairs of entities are emitted."""
+    known = links.select(F.col(entity).alias("entity"), F.col(member).alias("member")).where("entity is not null").distinct()
+    first = known.where("member is not null").groupBy("member").agg(F.min("entity").alias("first"))
+    found = connected_components(known.join(first, "member"), "entity", "first")
+    labelled = known.select("entity").distinct().join(found, F.col("entity") == F.col("node"), "left")
+    return labelled.select(F.col("entity").alias(entity), F.coalesce("component", "entity").alias("component"))

@@ -3,29 +3,37 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 class HashBits:
-    """One bit for each value that the leading bits of a 64-bit hash can take. ``holds`` is
+    """A Bloom filter over 64-bit hashes: three parts of a hash each name a bit. ``holds`` is
     true for all hashes added and, rarely, for others: a filter before an exact join. Its size
-    depends on ``width`` alone; the fuller it is, the less it filters."""
+    depends on ``width`` alone, which is 26 at most; the fuller it is, the less it filters."""
 
     def __init__(self, words: np.ndarray, width: int):
-        self.words, self.shift = words, np.uint64(64 - width)
+        self.words, self.width = words, width
+
+    @staticmethod
+    def _shifts(width: int) -> list[int]:
+        """How far to shift a hash to the left, so that its leading bits name a bit."""
+        return [0, (64 - width) // 2, 64 - width]
 
     @classmethod
     def collect(cls, hashes: DataFrame, column: str, width: int = 24) -> HashBits:
-        """The bits of a column of hashes, combined on the executors word by word."""
-        place = F.shiftrightunsigned(column, 64 - width)
-        bit: Column = F.expr("shiftleft(1L, cast(place & 63 as int))")
-        words = hashes.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
-        found = words.toArrow()
+        """The filter over a column of hashes, combined on the executors word by word."""
+        places = [F.shiftrightunsigned(F.shiftleft(column, shift), 64 - width) for shift in cls._shifts(width)]
+        bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+        words = hashes.select(F.explode(F.array(*places)).alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
+        found = words.agg(F.bit_or(bit).alias("bits")).toArrow()
         table = np.zeros(1 << (width - 6), dtype=np.uint64)
         table[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
         return cls(table, width)
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
-        place = hashes >> self.shift
-        return (self.words[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+        found = np.ones(len(hashes), dtype=bool)
+        for shift in self._shifts(self.width):
+            place = (hashes << np.uint64(shift)) >> np.uint64(64 - self.width)
+            found &= (self.words[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+        return found

@@ -5,8 +5,9 @@ itself. Only a part of it is ever formed, and none that matters is left out:
 
 * Documents with equal sets are one row of the matrix.
 * Shingles are put in one order for all documents, rare ones first. Two sets as similar as
-  asked share a shingle within the first part of both, whose length follows from their sizes.
-  Only columns with two such rows are multiplied, so common passages seldom count.
+  asked share several shingles within the first part of both; their number and the length of
+  that part follow from the sizes. Sets with fewer such shingles in common with any others
+  drop out, and common passages seldom count.
 * A column with many rows would give all pairs among them. Its rows are first compared with
   one row only, in rounds with another such row each; what these links already group together
   needs no comparison any more. The pairs that are left between groups are compared in full.
@@ -118,18 +119,31 @@ def summarise(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
     return written.where("part is null").drop("part", "counts"), common
 
 
+def _least_shared(size: np.ndarray) -> np.ndarray:
+    return np.maximum(1, size // 10)
+
+
+def _ceil_percent(size: np.ndarray, percent: int) -> np.ndarray:
+    return (percent * size + 99) // 100
+
+
 def leading(text: np.ndarray, hashes: np.ndarray, common: np.ndarray, texts: int, percent: int) -> np.ndarray:
-    """Places of the shingles in the first part of each set, rare ones first: a similar set must
-    hold one of them in its own first part."""
+    """Places of the shingles in the first part of each set, rare ones first.
+
+    The overlap of similar sets is at least ``percent`` of the larger one. Of the set whose
+    part ends first, everything in common lies in both parts or in its own rest. The rest is
+    shorter than the overlap by ``_least_shared``, so the parts have as many in common.
+    """
     size = np.bincount(text, minlength=texts)
     order = np.lexsort((hashes, common[_counter(hashes)], text))
     place = np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)
-    return order[place <= np.repeat(size - (percent * size + 99) // 100, size)]
+    return order[place < np.repeat(size - _ceil_percent(size, percent) + _least_shared(size), size)]
 
 
 def matrix_rows(documents: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """(set_id, n, keys, shingles) for each distinct set with a leading shingle that another set
-    leads with too; ``keys`` are those shingles, ``shingles`` the whole set in order."""
+    """(set_id, n, keys, shingles) for each distinct set with enough leading shingles that other
+    texts lead with too. ``keys`` are those but for the last few, so that similar sets still have
+    one in common; ``shingles`` is the whole set in order."""
     context = documents.sparkSession.sparkContext
     counts = context.broadcast(common)
 
@@ -137,21 +151,24 @@ def matrix_rows(documents: DataFrame, common: np.ndarray, percent: int) -> DataF
         for batch in batches:
             for texts in text_slices(batch.column("text")):
                 text, hashes = shingle_sets(texts)
-                _, set_id = set_ids(text, hashes, len(texts))
                 at = leading(text, hashes, counts.value, len(texts), percent)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), pa.array(set_id[text[at]])], ["key", "set_id"])
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64))], ["key"])
 
     texts_only = documents.select("text")
-    found = texts_only.mapInArrow(leads, "key long, set_id long").groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
-    shared = context.broadcast(HashBits.collect(found.where("a < b"), "key", 26))
+    found = texts_only.mapInArrow(leads, "key long").groupBy("key").count().where("count > 1")
+    shared = context.broadcast(HashBits.collect(found, "key", 26))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column("text")):
                 text, hashes = shingle_sets(texts)
                 size, set_id = set_ids(text, hashes, len(texts))
-                at = np.sort(leading(text, hashes, counts.value, len(texts), percent))
+                at = leading(text, hashes, counts.value, len(texts), percent)
                 at = at[shared.value.holds(hashes[at])]
+                held = np.bincount(text[at], minlength=len(texts))
+                spare = _least_shared(_ceil_percent(size, percent)) - 1
+                place = np.arange(len(at)) - np.repeat(np.cumsum(held) - held, held)
+                at = at[place < np.repeat(held - spare, held)]
                 some, begin = np.unique(text[at], return_index=True)
                 end = np.cumsum(size)[some]
                 keys = pa.ListArray.from_arrays(pa.array(np.r_[begin, len(at)], pa.int32()), pa.array(hashes[at].view(np.int64)))

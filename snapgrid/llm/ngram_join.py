@@ -227,6 +227,10 @@ def _sizes_allow(n: Column, m: Column, percent: int) -> Column:
 def link_sets(rows: DataFrame, percent: int) -> DataFrame:
     """(node, component) of the sets that are linked with another one."""
     cells = rows.select("set_id", "n", F.explode("keys").alias("key"))
+    # Of columns with the same rows, one is enough.
+    held = cells.groupBy("key").agg(F.count("*").alias("m"), *[F.bit_xor(F.xxhash64(F.lit(i), "set_id")).alias(f"rows_{i}") for i in (0, 1)])
+    distinct = held.where("m > 1").groupBy("m", "rows_0", "rows_1").agg(F.min("key").alias("key")).select("key")
+    cells = stored(cells.join(distinct, "key"), "shingle-cells")
     links, groups, left_before, turn = None, None, None, 0
     while True:
         named = cells.withColumn("group", F.col("set_id")) if groups is None else cells.join(

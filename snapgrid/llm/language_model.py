@@ -39,7 +39,7 @@ PROBES = 4
 FREQUENT_WORDS = 200_000
 LEVELS = 48
 # How many words a word's own followers must outweigh before they count for more than half.
-BACKGROUND = 60.0
+BACKGROUND = 1000.0
 # Words that a task counts before it passes the counts on.
 COUNTED_WORDS = 2_000_000
 
@@ -170,13 +170,12 @@ def score_documents(documents: DataFrame) -> DataFrame:
             for texts in text_slices(batch.column("text")):
                 text, word, pair = tokens(texts)
                 n = len(texts)
-                share = (filter_.count(word) + 1) / (total + distinct + 1)
-                before = np.concatenate(([_START], word[:-1]))
-                first = np.concatenate(([True], text[1:] != text[:-1]))
-                # A start is followed as often as texts end.
-                before[first] = _END
-                seen = filter_.count(before)
-                together = np.minimum(filter_.count(pair), np.minimum(seen, filter_.count(word)))
+                alone = filter_.count(word)
+                share = (alone + 1) / (total + distinct + 1)
+                # The count of the word before; a start is followed as often as texts end.
+                seen = np.concatenate((alone[-1:], alone[:-1]))
+                seen[np.concatenate(([True], text[1:] != text[:-1]))] = alone[-1]
+                together = np.minimum(filter_.count(pair), np.minimum(seen, alone))
                 chance = np.log10((together + BACKGROUND * share) / (seen + BACKGROUND))
 
                 signed = word.view(np.int64)

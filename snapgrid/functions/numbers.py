@@ -28,7 +28,7 @@ def parse_br_integer(c) -> Column:
     return F.replace(F.trim(_col(c)), F.lit("."), F.lit("")).try_cast("bigint")
 
 
-def parse_br_money(c, precision: int = 12, scale: int = 2) -> Column:
+def parse_br_money(c, precision: int = 22, scale: int = 2) -> Column:
     """Brazilian money text: '1.234,56' is 1234.56, exact to the cent."""
     text = F.replace(F.trim(_col(c)), F.lit("."), F.lit(""))
     text = F.replace(text, F.lit(","), F.lit("."))

@@ -30,6 +30,17 @@ def spark_type(name: str) -> T.DataType:
     return _TYPES[name]
 
 
+def read_if_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, or an empty one with ``schema`` when nothing is stored there yet.
+    Any other failure to read is an error: rows must not seem absent because storage failed."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class Warehouse:
     """Stored tables under ``root``; ``root`` is a shared (cluster-visible) folder."""
 
@@ -47,10 +58,7 @@ class Warehouse:
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """The stored table, or an empty one with ``schema`` when nothing is stored yet."""
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return read_if_stored(self.spark, self.path(table), schema)
 
     def append(self, df: DataFrame, table: str, partition_by=(), *, sort_by=(),
                rows_per_file: int = 2_000_000) -> None:

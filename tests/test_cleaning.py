@@ -44,7 +44,7 @@ def test_parsers_golden(spark):
         (12, 12, decimal.Decimal("1005.00"), "016545053", dt.date(2026, 12, 1)),
         (44, 7, decimal.Decimal("0.00"), "016545053", dt.date(2020, 4, 1)),
         (None, 1000000, None, "165450539", None),
-        (None, 3, None, "", dt.date(2026, 1, 1)),
+        (None, 3, decimal.Decimal("10000000000.00"), "", dt.date(2026, 1, 1)),
     ]
 
 

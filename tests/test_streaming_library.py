@@ -86,3 +86,15 @@ def test_upsert_survives_a_stop_before_commit_and_a_replay(spark):
     got = sorted((r["cod_cnes"], r["competencia"], r["nome_fantasia"])
                  for r in facilities.current_facilities(spark, target).collect())
     assert got == [("1", M2, "new"), ("2", M1, "x")]
+
+
+def test_a_resent_line_without_a_month_is_stored_once(spark, tmp_path):
+    from snapgrid.streaming.production import STORED_SCHEMA, monitor_table, refresh_monitor, store_batch, stored_facts
+
+    line = ("f.csv", 1, "0000001", None, "010101010", "225125", 5, 3, None, None, "TETO", None)
+    batch = spark.createDataFrame([line], STORED_SCHEMA).drop("is_glosada")
+    store, monitor = str(tmp_path / "facts"), str(tmp_path / "monitor")
+    for _ in range(2):
+        refresh_monitor(spark, store, monitor, store_batch(batch, store))
+    assert stored_facts(spark, store).count() == 1
+    assert [(r["competencia"], r["facts"], r["qtd_rejeitada"]) for r in monitor_table(spark, monitor).collect()] == [(None, 1, 2)]

@@ -11,6 +11,8 @@ itself. Only a part of it is ever formed, and none that matters is left out:
 * A column with many rows would give all pairs among them. Its rows are first compared with
   one row only, in rounds with another such row each; what these links already group together
   needs no comparison any more. The pairs that are left between groups are compared in full.
+* Each set has a short sketch of parities. Sketches that differ in more places than similar
+  sets can differ in shingles end a pair inside the join, before it is written anywhere.
 * The overlap of a pair is counted over blocks of columns. After each block, pairs that can't
   reach the overlap that their sizes ask for are dropped.
 
@@ -22,6 +24,8 @@ Rows with equal texts are linked, also if their ids are equal.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +47,8 @@ _PART = 1 << 14
 # Pairs per row that may be compared in full; beyond it, rounds with one row per column go first.
 PAIRS_PER_ROW = 4
 COLUMN_BLOCKS = 4
+SKETCH_LONGS = 16
+SKETCH = [f"sketch_{i}" for i in range(SKETCH_LONGS)]
 
 
 def shingle_sets(texts: Texts, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -140,8 +146,18 @@ def leading(text: np.ndarray, hashes: np.ndarray, common: np.ndarray, texts: int
     return order[place < np.repeat(size - _ceil_percent(size, percent) + _least_shared(size), size)]
 
 
+def sketches(text: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarray:
+    """``SKETCH_LONGS`` numbers per set, each of whose bits tells whether an odd number of
+    shingles falls on it. A shingle that only one of two sets has changes one bit, so the
+    bits that differ are never more than the shingles that differ."""
+    out = np.zeros(texts * SKETCH_LONGS, dtype=np.int64)
+    place = (mix(hashes) % np.uint64(64 * SKETCH_LONGS)).astype(np.int64)
+    np.bitwise_xor.at(out, text * SKETCH_LONGS + (place >> 6), np.int64(1) << (place & 63))
+    return out.reshape(texts, SKETCH_LONGS)
+
+
 def matrix_rows(documents: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """(set_id, n, keys, shingles) for each distinct set with enough leading shingles that other
+    """(set_id, n, keys, shingles, sketch_0, ...) for each distinct set with enough leading shingles that other
     texts lead with too. ``keys`` are those but for the last few, so that similar sets still have
     one in common; ``shingles`` is the whole set in order."""
     context = documents.sparkSession.sparkContext
@@ -173,11 +189,13 @@ def matrix_rows(documents: DataFrame, common: np.ndarray, percent: int) -> DataF
                 end = np.cumsum(size)[some]
                 keys = pa.ListArray.from_arrays(pa.array(np.r_[begin, len(at)], pa.int32()), pa.array(hashes[at].view(np.int64)))
                 sets = [hashes[b:e].view(np.int64) for b, e in zip(end - size[some], end)]
+                sketch = [pa.array(part) for part in sketches(text, hashes, len(texts))[some].T]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(set_id[some]), pa.array(size[some]), keys, pa.array(sets, pa.list_(pa.int64()))], ["set_id", "n", "keys", "shingles"])
+                    [pa.array(set_id[some]), pa.array(size[some]), keys, pa.array(sets, pa.list_(pa.int64())), *sketch],
+                    ["set_id", "n", "keys", "shingles", *SKETCH])
 
-    distinct = texts_only.mapInArrow(rows, "set_id long, n long, keys array<long>, shingles array<long>").groupBy("set_id").agg(
-        F.first("n").alias("n"), F.first("keys").alias("keys"), F.first("shingles").alias("shingles"))
+    schema = ", ".join(["set_id long, n long, keys array<long>, shingles array<long>", *[f"{part} long" for part in SKETCH]])
+    distinct = texts_only.mapInArrow(rows, schema).groupBy("set_id").agg(*[F.first(c).alias(c) for c in ("n", "keys", "shingles", *SKETCH)])
     return stored(distinct, "shingle-rows")
 
 
@@ -220,8 +238,12 @@ def _similar(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").distinct().join(left, "a").join(right, "b").mapInArrow(check, "a long, b long")
 
 
-def _sizes_allow(n: Column, m: Column, percent: int) -> Column:
-    return F.least(n, m) * 100 >= percent * F.greatest(n, m)
+def _may_be_similar(percent: int) -> Column:
+    """Whether the sizes and sketches of a pair allow the similarity asked for."""
+    n, m = F.col("n"), F.col("n_b")
+    differing = reduce(add, [F.bit_count(F.col(part).bitwiseXOR(F.col(f"{part}_b"))) for part in SKETCH])
+    # With d different shingles the overlap is (n + m - d) / 2 and the union (n + m + d) / 2.
+    return (F.least(n, m) * 100 >= percent * F.greatest(n, m)) & (differing * (100 + percent) <= (n + m) * (100 - percent))
 
 
 def link_sets(rows: DataFrame, percent: int) -> DataFrame:
@@ -231,6 +253,7 @@ def link_sets(rows: DataFrame, percent: int) -> DataFrame:
     held = cells.groupBy("key").agg(F.count("*").alias("m"), *[F.bit_xor(F.xxhash64(F.lit(i), "set_id")).alias(f"rows_{i}") for i in (0, 1)])
     distinct = held.where("m > 1").groupBy("m", "rows_0", "rows_1").agg(F.min("key").alias("key")).select("key")
     cells = stored(cells.join(distinct, "key"), "shingle-cells")
+    known = ("set_id", "n", "group", *SKETCH)
     links, groups, left_before, turn = None, None, None, 0
     while True:
         named = cells.withColumn("group", F.col("set_id")) if groups is None else cells.join(
@@ -241,17 +264,18 @@ def link_sets(rows: DataFrame, percent: int) -> DataFrame:
         left, cell_count = open_.agg(F.sum((F.col("all") * F.col("all") - F.col("same")) / 2), F.sum("all")).first()
         if not left:
             break
+        named = named.join(rows.select("set_id", *SKETCH), "set_id")
         full = left <= PAIRS_PER_ROW * cell_count or (left_before is not None and left > 0.9 * left_before)
         if full:
-            other = named.select("key", *[F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "group")])
+            other = named.select("key", *[F.col(c).alias(f"{c}_b") for c in known])
             pairs = named.join(other, "key").where((F.col("set_id") < F.col("set_id_b")) & (F.col("group") != F.col("group_b")))
         else:
             # The row to compare with: the first of the column in an order that changes each round.
-            first = F.min_by(F.struct("set_id", "n", "group"), F.xxhash64("set_id", F.lit(turn))).alias("first")
+            first = F.min_by(F.struct(*known), F.xxhash64("set_id", F.lit(turn))).alias("first")
             heads = named.groupBy("key").agg(first, F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-            heads = heads.select("key", *[F.col(f"first.{c}").alias(f"{c}_b") for c in ("set_id", "n", "group")])
+            heads = heads.select("key", *[F.col(f"first.{c}").alias(f"{c}_b") for c in known])
             pairs = named.join(heads, "key").where(F.col("group") != F.col("group_b"))
-        pairs = pairs.where(_sizes_allow(F.col("n"), F.col("n_b"), percent)).select(
+        pairs = pairs.where(_may_be_similar(percent)).select(
             F.least("set_id", "set_id_b").alias("a"), F.greatest("set_id", "set_id_b").alias("b"))
         found = _similar(pairs, rows, percent)
         links = stored(found if links is None else links.union(found), "shingle-links")

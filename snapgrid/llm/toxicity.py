@@ -74,10 +74,14 @@ def _counted(text: np.ndarray, words: np.ndarray, known: np.ndarray) -> tuple[np
 
 def telling_words(text: np.ndarray, words: np.ndarray, toxic: np.ndarray, most: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
     """The words whose presence differs most between toxic and other texts, by hash, and how
-    many standard errors their log odds lie from even."""
-    held = np.unique(np.stack([words, text.astype(np.uint64)]), axis=1)
-    known, column = np.unique(held[0], return_inverse=True)
-    with_, without = (np.bincount(column[flags], minlength=len(known)) for flags in (toxic[held[1]], ~toxic[held[1]]))
+    many standard errors their log odds lie from even. ``words`` are in order within each text."""
+    new = np.ones(len(words), dtype=bool)
+    new[1:] = (words[1:] != words[:-1]) | (text[1:] != text[:-1])
+    held = [np.unique(words[new & flags[text]], return_counts=True) for flags in (toxic, ~toxic)]
+    known = np.union1d(held[0][0], held[1][0])
+    with_, without = np.zeros((2, len(known)), dtype=np.int64)
+    for counts, (found, texts) in zip((with_, without), held):
+        counts[np.searchsorted(known, found)] = texts
     odds = [(n + 0.5) / (total - n + 0.5) for n, total in ((with_, toxic.sum()), (without, (~toxic).sum()))]
     error = np.sqrt(1 / (with_ + 0.5) + 1 / (without + 0.5))
     lean = np.log(odds[0] / odds[1]) / error
@@ -145,9 +149,14 @@ def fit_model(documents: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS
     if toxic.all() or not toxic.any():
         return None
     lists = found["words"].combine_chunks()
+    del found
     words = lists.flatten().to_numpy().view(np.uint64)
-    text = np.repeat(np.arange(len(toxic)), lists.value_lengths().to_numpy())
+    text = np.repeat(np.arange(len(toxic), dtype=np.int32), lists.value_lengths().to_numpy())
     telling, lean = telling_words(text, words, toxic)
+    # The model sees no other words, and they are most of the memory.
+    used = telling[np.minimum(np.searchsorted(telling, words), len(telling) - 1)] == words
+    text, words = text[used].astype(np.int64), words[used]
+    del lists, used
     grade = severity_grades(text, words, toxic, telling[lean > 0])
     row, column, value = _counted(text, words, telling)
     weights, thresholds = fit_ordinal(row, column, value, grade, len(telling))

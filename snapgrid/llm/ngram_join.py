@@ -47,6 +47,8 @@ _PART = 1 << 14
 # Pairs per row that may be compared in full; beyond it, rounds with one row per column go first.
 PAIRS_PER_ROW = 4
 COLUMN_BLOCKS = 4
+# Pairs are compared in parts of about so many shingles, which bounds a task's memory.
+PAIR_SHINGLES = 1 << 18
 SKETCH_LONGS = 16
 SKETCH = [f"sketch_{i}" for i in range(SKETCH_LONGS)]
 
@@ -95,7 +97,7 @@ def summarise(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
             ids = batch.schema.field("doc_id").type
             for texts in text_slices(batch.column("text")):
                 text, hashes = shingle_sets(texts)
-                common += np.bincount(_counter(hashes), minlength=len(common)).astype(np.int32)
+                np.add.at(common, _counter(hashes), 1)
                 size, set_id = set_ids(text, hashes, len(texts))
                 rows = len(size)
                 yield pa.RecordBatch.from_arrays(
@@ -228,8 +230,10 @@ def _similar(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose sets are similar enough."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), 200):
-                part = batch.slice(first, 200)
+            shingles = np.cumsum(batch.column("left").value_lengths().to_numpy() + batch.column("right").value_lengths().to_numpy(), dtype=np.int64)
+            bounds = np.flatnonzero(np.diff(shingles // PAIR_SHINGLES, prepend=-1, append=-1))
+            for first, last in zip(bounds[:-1], bounds[1:]):
+                part = batch.slice(first, last - first)
                 kept = pa.array(count_overlaps(part.column("left"), part.column("right"), percent))
                 yield part.select(["a", "b"]).filter(kept)
 

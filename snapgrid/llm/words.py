@@ -16,7 +16,7 @@ import pyarrow as pa
 
 # Texts are handled in slices of about this many bytes, which bounds a task's memory; one
 # longer text is a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))

@@ -18,9 +18,8 @@ def parse_int_prefix(c) -> Column:
 
 
 def has_no_leading_int(c) -> Column:
-    """True for non-null text that has no leading integer (a malformed hours value)."""
-    c = _col(c)
-    return c.isNotNull() & (F.regexp_extract(c, LEADING_INT, 1) == "")
+    """True for non-null text without a leading integer, or with one too large to store."""
+    return _col(c).isNotNull() & parse_int_prefix(c).isNull()
 
 
 def parse_br_integer(c) -> Column:

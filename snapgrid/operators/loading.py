@@ -34,8 +34,8 @@ def append_if_absent(incoming: DataFrame, stored: DataFrame, key: Sequence[str],
 
 def assign_ids(df: DataFrame, order: Sequence[str], start: int, id_col: str = "id",
                partitions: int | None = None) -> DataFrame:
-    """Number the rows whose ``id_col`` is null by their position in ``order``, from ``start + 1``;
-    rows that already carry an id keep it.
+    """Number the rows whose ``id_col`` is null by their position in ``order``, above both
+    ``start`` and the largest id supplied; rows that already carry an id keep it.
 
     ``order`` must be unique per row. The rows are range-partitioned on it and
     sorted within partitions, tagged with their partition and position, and
@@ -46,6 +46,7 @@ def assign_ids(df: DataFrame, order: Sequence[str], start: int, id_col: str = "i
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     kept = df.where(F.col(id_col).isNotNull())
+    start = max(start, kept.agg(F.max(id_col)).first()[0] or 0)
     need = df.where(F.col(id_col).isNull()).drop(id_col)
     ranged = (need.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("__pid", F.spark_partition_id())

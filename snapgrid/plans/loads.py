@@ -116,9 +116,14 @@ def prepare_production(raw: DataFrame, snapshots: DataFrame, procedures: DataFra
                        occupations: DataFrame) -> Prepared:
     spec = PRODUCTION
     text = [c for c in spec.column_names if spec.type_of(c) == "string" and c != "situacao"]
-    rows = blanks_to_null(typed_conform(raw, spec, keep=LINE_ORDER, flag_types=True), text)
+    supplied = [c for c in raw.columns if c == "id"]
+    rows = blanks_to_null(typed_conform(raw, spec, keep=[*LINE_ORDER, *supplied], flag_types=True), text)
     rows = rows.withColumn("situacao", status_sentinel("situacao"))
     checks = type_checks(rows) + _required(spec.required)
+    if supplied:
+        number = F.col("id").try_cast("bigint")
+        rows = rows.withColumn("__malformed_id", F.col("id").isNotNull() & number.isNull()).withColumn("id", number)
+        checks.append(("malformed_id", F.col("__malformed_id")))
     rows = _reference(rows, blanks_to_null(procedures.select("cod_proced")), ["cod_proced"], ["cod_proced"],
                       "unknown_cod_proced", checks)
     rows = _reference(rows, blanks_to_null(occupations.select("cod_cbo")), ["cod_cbo"], ["cod_cbo"],
@@ -126,7 +131,7 @@ def prepare_production(raw: DataFrame, snapshots: DataFrame, procedures: DataFra
     rows = _reference(rows, _named_snapshots(snapshots), ["cod_cnes", "competencia"], ["cod_cnes", "competencia"],
                       "no_snapshot_for_month", checks)
     rows = rows.withColumn("is_glosada", rejection_flag("situacao"))
-    return Prepared(spec, rows, checks, LINE_ORDER, spec.column_names + ["is_glosada"])
+    return Prepared(spec, rows, checks, LINE_ORDER, spec.column_names + ["is_glosada", *supplied])
 
 
 def _stored_schema(spec: TableSpec):
@@ -138,11 +143,21 @@ def stored_table(wh: Warehouse, spec: TableSpec) -> DataFrame:
     return wh.read(spec.name, _stored_schema(spec))
 
 
+def _require_free_ids(fresh: DataFrame, stored: DataFrame) -> None:
+    """Stop a load whose supplied ids repeat or belong to stored facts already."""
+    supplied = fresh.where(F.col("id").isNotNull()).select("id")
+    taken = supplied.groupBy("id").count().where("count > 1").select("id").union(supplied.join(stored.select("id"), "id", "left_semi"))
+    clash = taken.first()
+    if clash:
+        raise ValueError(f"production id {clash['id']} is supplied for more than one fact")
+
+
 def load(wh: Warehouse, p: Prepared, *, fail_on_invalid: bool = False) -> dict:
     """Run one table load into ``wh``; returns its report as a dict.
 
     The tagged extract is checkpointed once, so counting, quarantining and
-    inserting all read the same materialised lines.
+    inserting all read the same materialised lines. Lines quarantined by an earlier run
+    are not quarantined again.
     """
     spec = p.spec
     tagged = p.rows.withColumn("__reason", quarantine_reason(p.checks)).checkpoint()
@@ -150,8 +165,9 @@ def load(wh: Warehouse, p: Prepared, *, fail_on_invalid: bool = False) -> dict:
     read, invalid = int(counts["n"]), int(counts["bad"])
     bad = tagged.where(F.col("__reason").isNotNull())
     if invalid:
-        wh.append(bad.drop(*[c for c in bad.columns if c.startswith("__") and c != "__reason"])
-                  .withColumnRenamed("__reason", "reason"), f"{spec.name}__quarantine")
+        bad = bad.drop(*[c for c in bad.columns if c.startswith("__") and c != "__reason"]).withColumnRenamed("__reason", "reason")
+        table = f"{spec.name}__quarantine"
+        wh.append(bad.exceptAll(wh.read(table, bad.schema)), table)
     valid = tagged.where(F.col("__reason").isNull()).select(*dict.fromkeys(p.order + p.columns))
     if fail_on_invalid and invalid:
         keys = valid.select(*spec.key).distinct().count()
@@ -164,8 +180,13 @@ def load(wh: Warehouse, p: Prepared, *, fail_on_invalid: bool = False) -> dict:
     # numbering samples and reads these rows rather than recomputing the deduplication.
     fresh = append_if_absent(valid, stored, spec.key, p.order).select(*p.columns).checkpoint()
     if spec is PRODUCTION:
-        top = stored_table(wh, spec).agg(F.max("id")).first()[0] or 0
-        fresh = assign_ids(fresh.withColumn("id", F.lit(None).cast("bigint")), FACT_ID_ORDER, int(top))
+        facts = stored_table(wh, spec)
+        top = facts.agg(F.max("id")).first()[0] or 0
+        if "id" in fresh.columns:
+            _require_free_ids(fresh, facts)
+        else:
+            fresh = fresh.withColumn("id", F.lit(None).cast("bigint"))
+        fresh = assign_ids(fresh, FACT_ID_ORDER, int(top))
     inserted = fresh.count()
     if inserted:
         wh.append(fresh, spec.name, spec.partition_by, sort_by=[c for c in spec.key if c != "competencia"])

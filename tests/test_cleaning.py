@@ -52,3 +52,12 @@ def test_money_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame([("1.005",)], "m string")
     got = df.select(F.col("m").try_cast("decimal(12,2)")).first()[0]
     assert got == decimal.Decimal("1.01")
+
+
+def test_unreadable_figures_are_reported(spark):
+    # Made-up report lines: one readable, one with two damaged figures, one without figures.
+    rows = [("f", 1, "1.234", "7", "1.234,56", None), ("f", 2, "12x", "7", "1,2,3", "5,00"), ("f", 3, " ", None, "", None)]
+    lines = spark.createDataFrame(rows, "source_file string, line_no bigint, qtd_apresentada string, qtd_aprovada string, "
+                                        "val_apresentado string, val_aprovado string")
+    found = {(r["line_no"], r["column"], r["value"]) for r in c.unreadable_figures(lines).collect()}
+    assert found == {(2, "qtd_apresentada", "12x"), (2, "val_apresentado", "1,2,3")}

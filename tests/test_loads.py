@@ -139,3 +139,36 @@ def test_staff_report_by_file_adds_up_to_the_load(spark, odd):
         assert sum(r["quarantine_reasons"].values()) == r["lines_quarantined"]
         assert r["lines_skipped"] >= 0
     assert report["rows_skipped"] > 0 and report["rows_invalid"] > 0
+
+
+def test_supplied_ids_are_kept_and_reruns_quarantine_nothing_new(spark, sf001):
+    t = SourceTables(spark, sf001)
+    snap = t.snapshots.where(F.col("nome_fantasia").isNotNull()).select("cod_cnes", "competencia").first()
+    proc, occ = t.procedures.first()["cod_proced"], t.occupations.first()["cod_cbo"]
+    columns = ("source_file string, line_no bigint, cod_cnes string, competencia date, cod_proced string, cod_cbo string, "
+               "qtd_apresentada int, qtd_aprovada int, situacao string, id bigint")
+
+    def run(wh, *lines):
+        rows = [("f.csv", n, snap["cod_cnes"], snap["competencia"], proc, occ, quantity, 1, status, id_)
+                for n, (status, quantity, id_) in enumerate(lines)]
+        return L.load(wh, L.prepare_production(spark.createDataFrame(rows, columns), t.snapshots, t.procedures, t.occupations))
+
+    wh = Warehouse.fresh(spark, "supplied-ids")
+    lines = [("A", 1, None), ("B", 1, 2), ("C", 1, None), ("D", None, None), ("D", None, None)]
+    assert run(wh, *lines)["rows_inserted"] == 3
+    assert run(wh, *lines)["rows_inserted"] == 0
+    ids = {r["situacao"]: r["id"] for r in L.stored_table(wh, PRODUCTION).collect()}
+    assert ids == {"A": 3, "B": 2, "C": 4}
+    assert spark.read.parquet(wh.path("production__quarantine")).count() == 2
+    with pytest.raises(ValueError, match="id 2"):
+        run(wh, ("E", 1, 2))
+
+
+def test_hours_too_large_to_store_are_quarantined(spark, sf001):
+    t = SourceTables(spark, sf001)
+    snap = t.snapshots.where(F.col("nome_fantasia").isNotNull()).first()
+    one = t.staff.limit(1).withColumn("cod_cnes", F.lit(snap["cod_cnes"])).withColumn("competencia", F.lit(snap["competencia"]))
+    one = one.withColumn("cod_cbo", F.lit(t.occupations.first()["cod_cbo"])).withColumn("ch_outros", F.lit("99999999999"))
+    wh = Warehouse.fresh(spark, "large-hours")
+    assert L.load(wh, L.prepare_staff(one, t.snapshots, t.occupations))["rows_invalid"] == 1
+    assert spark.read.parquet(wh.path("staff__quarantine")).first()["reason"] == "malformed_ch_outros"

@@ -1,13 +1,15 @@
 """Find benchmark questions in documents, also with other numbers, names or units.
 
 Texts become templates: numbers, names (capitalised words inside a sentence) and units after a
-number turn into typed slots, everything else into lower-case words. A capitalised word that
-opens a sentence may be a name or not, so windows are hashed with both readings of it. Where names
-follow it, an item is also read with all of them as one name. Windows of a template are hashed and joined with those of the benchmark. Windows of one item that match at the same
-distance belong together. They count as the item when they cover enough of it and their slots
-are consistent: wherever the item repeats a value, the document repeats its own value, and the
-other way round. So a question with other figures is found, and a text with the same outline
-but unrelated figures is not.
+number turn into typed slots, everything else into lower-case words. A capitalised word that opens
+a sentence may be a name or not, so windows are hashed with both readings of it. Where names
+follow it, an item is also read with all of them as one name. Windows of a template are hashed and
+joined with those of the benchmark. Windows of one item that match at the same distance belong
+together. They count as the item when they cover enough of it and their slots are consistent:
+wherever the item repeats a value, the document repeats its own value. So a question with other
+figures is found, and a text with the same outline but unrelated figures is not. A copy with a few
+changed values is found all the same: by most slots having the item's own values, by a long enough
+piece that is verbatim, or by one twice as long that is consistent.
 
 Null and empty texts hold nothing. An item shorter than a window is looked for as a whole; one
 without words never matches.
@@ -21,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from snapgrid.llm.bits import HashBits
 from snapgrid.llm.store import stored
@@ -152,6 +155,43 @@ def _window_rows(rows: DataFrame, key: str, sizes: list[int], wanted: HashBits |
     return rows.select(key, "text").mapInArrow(find, f"{key} {rows.schema[key].dataType.simpleString()}, {_SCHEMA}")
 
 
+def _longest(words: dict[int, tuple[int, int]], verbatim: bool) -> int:
+    """The length of the longest run of neighbouring places whose slots have the item's own values
+    or, if they needn't be ``verbatim``, one value for each of the item's."""
+    longest = begin = 0
+    last: int | None = None
+    seen: dict[int, tuple[int, int]] = {}
+    for place, (own, value) in sorted(words.items()):
+        if last is None or place != last + 1:
+            begin, seen = place, {}
+        if own and verbatim and own != value:
+            begin = place + 1
+        elif own and not verbatim:
+            # A run can't go back to where the item's value had another value.
+            other, before = seen.get(own, (value, -1))
+            if other != value:
+                begin = max(begin, before + 1)
+            seen[own] = value, place
+        last = place
+        longest = max(longest, place + 1 - begin)
+    return longest
+
+
+def _mostly_copied(windows: list | None) -> bool:
+    """Whether matched windows whose slots aren't consistent are a copy with some changed values;
+    true for null, which stands for consistent ones."""
+    if windows is None:
+        return True
+    words: dict[int, tuple[int, int]] = {}
+    for start, slots in windows:
+        for place, (own, value) in enumerate(slots, start):
+            # A word that is the same as a plain one needs no value.
+            if place not in words or not own:
+                words[place] = own, value
+    kept = [own == value for own, value in words.values() if own]
+    return 2 * sum(kept) >= len(kept) or _longest(words, True) >= LEAST_WORDS or _longest(words, False) >= 2 * LEAST_WORDS
+
+
 def find_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, matched_words, verbatim) for each benchmark item that a document holds;
     ``verbatim`` says whether its slots have the item's own values."""
@@ -164,12 +204,14 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = items.join(length, ["item_id", "joined"]).select("item_id", "joined", "item_words", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
     matched = found.join(items, "window").withColumn("distance", F.col("place") - F.col("item_place"))
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda pair: pair["item_slots"] != 0)
+    placed = F.struct("item_place", F.arrays_zip("item_slots", "slots").alias("slots"))
     together = matched.groupBy("doc_id", "item_id", "joined", "item_words", "distance").agg(
-        (F.countDistinct("place") + F.first("size") - 1).alias("matched_words"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
-    one_to_one = (F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots")))) & (F.size("pairs") == F.size(F.array_distinct(F.col("pairs.slots"))))
+        (F.countDistinct("place") + F.first("size") - 1).alias("matched_words"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
+        F.collect_set(placed).alias("windows"))
+    consistent = F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots")))
     enough = F.col("matched_words") >= F.least(F.lit(LEAST_WORDS), F.col("item_words"))
     verbatim = F.forall("pairs", lambda pair: pair["item_slots"] == pair["slots"])
-    return together.where(enough & one_to_one).groupBy("doc_id", "item_id").agg(
+    return together.where(enough).where(F.udf(_mostly_copied, BooleanType())(F.when(~consistent, F.col("windows")))).groupBy("doc_id", "item_id").agg(
         F.max("matched_words").alias("matched_words"), F.max(verbatim).alias("verbatim"))
 
 

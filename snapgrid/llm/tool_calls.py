@@ -10,7 +10,9 @@ keys and without spaces.
 ``problems`` lists what is wrong with a call, in order: ``repeated_id``, ``no_result``,
 ``repeated_result``, ``missing_earlier`` (it builds on a call that isn't there), ``circular``
 (its step is null), ``unknown_tool``, ``not_an_object``, ``missing:<name>``, ``unknown:<name>``
-and ``type:<name>``. Calls without conversation or identifier are left unlinked.
+and ``type:<name>``. Calls without conversation or identifier are left unlinked. A result whose call
+isn't there, or that names none, is a row of its own with the problem ``no_call``. The message of a
+call with several results has the first as ``result`` and the others, in order, as ``repeats``.
 """
 
 from __future__ import annotations
@@ -70,15 +72,22 @@ def argument_problems(calls: DataFrame, parameters: DataFrame) -> DataFrame:
 
 def link_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) -> DataFrame:
     """One row per call of ``calls`` (conv_id, turn, call_id, tool, arguments, after), linked with
-    ``results`` (conv_id, turn, call_id, content): its step, problems and canonical message."""
-    answers = results.groupBy(KEY).agg(F.min_by("content", F.struct("turn", "content")).alias("result"), F.count("*").alias("results"))
-    repeats = calls.groupBy(KEY).agg(F.count("*").alias("calls"))
+    ``results`` (conv_id, turn, call_id, content): its step, problems and canonical message. Results
+    without a call follow, one row each."""
+    given = F.sort_array(F.collect_list(F.struct("turn", "content")))
+    answers = results.where("conv_id is not null and call_id is not null").groupBy(KEY).agg(given.alias("given")).select(
+        *KEY, F.col("given")[0]["content"].alias("result"), F.size("given").alias("results"),
+        F.when(F.size("given") > 1, F.expr("transform(slice(given, 2, size(given) - 1), r -> r.content)")).alias("repeats"))
+    copies = calls.groupBy(KEY).agg(F.count("*").alias("calls"))
     rows = argument_problems(calls.select("conv_id", "turn", "call_id", "tool", "arguments"), parameters)
-    for side in (answers, repeats, call_steps(calls)):
+    for side in (answers, copies, call_steps(calls)):
         rows = rows.join(side, KEY, "left")
     flags = {"repeated_id": F.col("calls") > 1, "no_result": F.col("results").isNull(), "repeated_result": F.col("results") > 1,
              "missing_earlier": F.col("missing_earlier"), "circular": F.col("calls").isNotNull() & F.col("step").isNull()}
     problems = F.array_compact(F.array(*[F.when(found, F.lit(name)) for name, found in flags.items()]))
-    message = F.struct(F.struct("value", F.col("call_id").alias("id"), F.col("tool").alias("name")).alias("call"), F.col("result"))
+    message = F.struct(F.struct("value", F.col("call_id").alias("id"), F.col("tool").alias("name")).alias("call"), "result", "repeats")
     canonical = F.to_json(F.try_parse_json(F.to_json(message.dropFields("call.value").withField("call.arguments", F.col("value")))))
-    return rows.select("conv_id", "step", "turn", "call_id", F.concat(problems, "argument_problems").alias("problems"), canonical.alias("message"))
+    linked = rows.select("conv_id", "step", "turn", "call_id", F.concat(problems, "argument_problems").alias("problems"), canonical.alias("message"))
+    alone = F.struct(F.struct(F.col("call_id").alias("id")).alias("call"), F.col("content").alias("result"))
+    return linked.unionByName(results.join(calls.select(KEY), KEY, "left_anti").select(
+        "conv_id", F.lit(None).cast("long").alias("step"), "turn", "call_id", F.array(F.lit("no_call")).alias("problems"), F.to_json(alone).alias("message")))

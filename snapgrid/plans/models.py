@@ -222,27 +222,43 @@ def facility_procedure_clusters(production: DataFrame, k: int = 6, seed: int = 7
 MAX_NAME_DISTANCE = 2
 
 
-def duplicate_professional_matching(staff: DataFrame) -> DataFrame:
-    """Identifiers that likely belong to one person: at the same facility and occupation,
-    a record whose name sounds like, and is within two edits of, the block's most
-    frequent record under another identifier.
-
-    Records are blocked by (facility, occupation, soundex of the name) and each
-    is compared with its block's representative only, so work grows with the
-    records, never with pairs inside a block.
+def similar_names(names: DataFrame) -> DataFrame:
+    """(name, other, name_distance) for all different ``names`` within two edits, both ways round.
+
+    Two such names become equal when up to two characters are removed from each. They meet in a
+    join on these shortened forms, so only names that are nearly equal are compared.
+    """
+    shorter = F.expr("""transform(sequence(1, length(name)), i -> transform(sequence(i, length(name)), j ->
+        xxhash64(concat(substring(name, 1, i - 1), substring(name, i + 1, j - i - 1), substring(name, j + 1)))))""")
+    forms = F.array_distinct(F.concat(F.array(F.xxhash64("name")), F.flatten(shorter)))
+    keyed = names.where("name <> ''").select("name", F.explode(forms).alias("form"))
+    met = keyed.join(keyed.select("form", F.col("name").alias("other")), "form").where("name < other").select("name", "other").distinct()
+    near = met.withColumn("name_distance", F.levenshtein("name", "other")).where(F.col("name_distance") <= MAX_NAME_DISTANCE)
+    return near.select("name", "other", "name_distance").union(near.select("other", "name", "name_distance"))
+
+
+def duplicate_professional_matching(staff: DataFrame, across_facilities: bool = False) -> DataFrame:
+    """Identifiers that likely belong to one person: records of one facility and occupation or,
+    ``across_facilities``, of any, whose names are within two edits of each other.
+
+    Each name is represented by its most frequent record. A record is linked to that of its own
+    name and to those of all similar names that are more frequent. So all similar names are
+    linked, and the rows don't grow with the pairs of people who share a name.
     """
+    scope = [] if across_facilities else ["cod_cnes", "cod_cbo"]
     named = staff.select("cod_cnes", "cod_cbo", "cns", normalize_person_name("profissional_nome").alias("name"))
     records = named.groupBy("cod_cnes", "cod_cbo", "cns", "name").agg(F.count(F.lit(1)).alias("lines"))
-    keyed = records.select("*", F.soundex("name").alias("sound"))
-    reps = keyed.groupBy("cod_cnes", "cod_cbo", "sound").agg(
-        F.min(F.struct((-F.col("lines")).alias("neg"), "cns", "name")).alias("__rep"))
-    joined = keyed.join(reps, ["cod_cnes", "cod_cbo", "sound"])
-    dist = F.levenshtein("name", F.col("__rep.name"))
-    matches = joined.where((F.col("cns") != F.col("__rep.cns")) & (dist <= MAX_NAME_DISTANCE))
-    return matches.select(
+    order = F.struct((-F.col("lines")).alias("neg"), "cns", "name", "cod_cnes", "cod_cbo")
+    reps = records.where("cns is not null and name <> ''").groupBy(*scope, "name").agg(F.min(order).alias("__rep")).checkpoint()
+    others = reps.select(*scope, F.col("name").alias("other"), F.col("__rep").alias("__other"))
+    near = similar_names(reps.select("name").distinct()).join(reps, "name").join(others, [*scope, "other"]).where("__other < __rep")
+    links = near.select(*scope, "name", F.col("__other").alias("__rep"), "name_distance").union(
+        reps.select(*scope, "name", "__rep", F.lit(0).alias("name_distance")))
+    return records.join(links, [*scope, "name"]).where(F.col("cns") != F.col("__rep.cns")).select(
         "cns", "name", F.col("__rep.cns").alias("matched_cns"), F.col("__rep.name").alias("matched_name"),
-        "cod_cnes", "cod_cbo", dist.alias("name_distance"),
-        F.when(dist == 0, F.lit("same_name")).otherwise(F.lit("similar_name")).alias("reason"),
+        "cod_cnes", "cod_cbo", "name_distance",
+        F.when(F.col("name_distance") == 0, F.lit("same_name")).otherwise(F.lit("similar_name")).alias("reason"),
+        F.col("__rep.cod_cnes").alias("matched_cnes"), F.col("__rep.cod_cbo").alias("matched_cbo"),
     )
 
 
@@ -265,4 +281,4 @@ def facility_procedure_clusters_job(spark: SparkSession, folder: str) -> DataFra
 
 
 def duplicate_professional_matching_job(spark: SparkSession, folder: str) -> DataFrame:
-    return duplicate_professional_matching(SourceTables(spark, folder).staff)
+    return duplicate_professional_matching(SourceTables(spark, folder).staff, across_facilities=True)

@@ -70,3 +70,14 @@ def test_duplicate_matching_links_to_block_representative(spark):
                                         "profissional_nome string, cns string, cod_cbo string")
     got = {(r["cns"], r["matched_cns"]) for r in M.duplicate_professional_matching(staff).collect()}
     assert got == {("222", "111")}
+
+
+def test_duplicate_matching_finds_all_similar_names(spark):
+    # Made-up staff records for the test.
+    names = [("1", "111", "MARIA CASTILHO"), ("1", "111", "MARIA CASTILHO"), ("1", "222", "MARIA CASTRO"), ("1", "333", "MARIA CASTROS"),
+             ("2", "444", "NARIA CASTRO"), ("2", "555", "MARIA CASTILHO"), ("2", "666", None), ("2", "777", "")]
+    staff = spark.createDataFrame([(f, c, n, "225125" if f == "1" else "223505") for f, c, n in names], "cod_cnes string, cns string, profissional_nome string, cod_cbo string")
+    pairs = lambda found: {(r["cns"], r["matched_cns"], r["name_distance"]) for r in found.collect()}
+    assert pairs(M.duplicate_professional_matching(staff)) == {("333", "222", 1)}
+    assert pairs(M.duplicate_professional_matching(staff, across_facilities=True)) == {
+        ("333", "222", 1), ("444", "222", 1), ("444", "333", 2), ("555", "111", 0)}

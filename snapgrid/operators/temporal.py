@@ -39,11 +39,13 @@ def asof_join(
     right_on: str,
     columns: Mapping[str, str],
     *,
+    how: str = "inner",
     snapshot_as: str | None = None,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
-    """Backward, inclusive, inner as-of join: each left row takes the right row of the same
-    ``by`` with the latest ``right_on`` at or before its ``left_on``; rows with none are dropped.
+    """Backward, inclusive as-of join: each left row takes the right row of the same ``by`` with
+    the latest ``right_on`` at or before its ``left_on``. Rows with none are dropped, or stay
+    with nulls when ``how`` is "left".
 
     The range search runs on the distinct (by, left_on) probes only, whose
     number is bounded by entities x dates, so the fact side never takes part
@@ -74,7 +76,21 @@ def asof_join(
         resolved = F.broadcast(resolved)
     else:
         resolved = resolved.hint("shuffle_hash")
-    return left.join(resolved, by + [left_on], "inner")
+    return left.join(resolved, by + [left_on], how)
+
+
+def latest_before(left: DataFrame, events: DataFrame, by: Sequence[str], on: str, name: str) -> DataFrame:
+    """Left as-of join that looks strictly backward: adds ``name``, the latest ``on`` among the
+    ``events`` of the same ``by`` that lies before the row's own ``on``.
+
+    Every left row stays, with null when there is no earlier event, and repeated events change
+    nothing. An entity's dates travel as one list, bounded by the calendar, so this is an
+    equi-join in which no row is compared with the events one by one.
+    """
+    by = list(by)
+    dates = events.groupBy(*by).agg(F.collect_set(on).alias("__dates"))
+    earlier = F.filter("__dates", lambda d: d < F.col(on))
+    return left.join(dates, by, "left").withColumn(name, F.array_max(earlier)).drop("__dates")
 
 
 def change_runs(

@@ -11,7 +11,7 @@ WITH parsed AS (
            replace(trim(qtd_aprovada), '.', '')::BIGINT AS qtd_aprovada,
            replace(replace(trim(val_apresentado), '.', ''), ',', '.')::DECIMAL(12,2) AS val_apresentado,
            replace(replace(trim(val_aprovado), '.', ''), ',', '.')::DECIMAL(12,2) AS val_aprovado,
-           CASE WHEN situacao = 'APROVADO TOTALMENTE' THEN '' ELSE situacao END AS situacao
+           coalesce(nullif(situacao, 'APROVADO TOTALMENTE'), '') AS situacao
     FROM production_report_rows
 ),
 failed AS (

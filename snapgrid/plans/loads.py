@@ -134,6 +134,12 @@ def prepare_production(raw: DataFrame, snapshots: DataFrame, procedures: DataFra
     return Prepared(spec, rows, checks, LINE_ORDER, spec.column_names + ["is_glosada", *supplied])
 
 
+def valid_lines(p: Prepared) -> DataFrame:
+    """The lines of a conformed extract that pass all of its checks."""
+    tagged = p.rows.withColumn("__reason", quarantine_reason(p.checks))
+    return tagged.where(F.col("__reason").isNull()).select(*dict.fromkeys(p.order + p.columns))
+
+
 def _stored_schema(spec: TableSpec):
     extra = [("is_glosada", "boolean"), ("id", "bigint")] if spec is PRODUCTION else []
     return spec_schema(spec, extra)

@@ -61,3 +61,14 @@ def test_unreadable_figures_are_reported(spark):
                                         "val_apresentado string, val_aprovado string")
     found = {(r["line_no"], r["column"], r["value"]) for r in c.unreadable_figures(lines).collect()}
     assert found == {(2, "qtd_apresentada", "12x"), (2, "val_apresentado", "1,2,3")}
+
+
+def test_approved_lines_form_one_fact(spark):
+    # Made-up report lines: both ways of printing a full approval, and one rejection.
+    lines = [("r_1_202610", n, "1", "10/2026", "01.65.45.053-9", "2", "1.000", "5", None, None, s)
+             for n, s in enumerate((None, "APROVADO TOTALMENTE", "", "X"))]
+    names = ["cnes", "competencia", "procedimento", "cbo", "qtd_apresentada", "qtd_aprovada", "val_apresentado", "val_aprovado", "situacao"]
+    rows = spark.createDataFrame(lines, "source_file string, line_no bigint, " + ", ".join(f"{n} string" for n in names))
+    facts, _ = c.clean_production_reports(rows)
+    got = sorted((r["situacao"], r["qtd_apresentada"], r["qtd_aprovada"]) for r in facts.collect())
+    assert got == [("", 3000, 15), ("X", 1000, 5)]

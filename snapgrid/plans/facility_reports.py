@@ -9,6 +9,7 @@ from snapgrid.operators.joins import nest_many
 from snapgrid.operators.temporal import change_runs, month_gaps
 from snapgrid.plans.facts import production_facts, staff_rows
 from snapgrid.sources.tables import SourceTables
+from snapgrid.sources.warehouse import publish
 
 TRACKED = ["nome_fantasia", "tipo_estabelecimento", "nivel_atencao", "status"]
 
@@ -57,7 +58,8 @@ def facility_nested_records(snapshots: DataFrame, staff: DataFrame, production:
 
 
 def facility_change_history_job(spark: SparkSession, folder: str) -> DataFrame:
-    return facility_change_history(SourceTables(spark, folder).snapshots)
+    """Write the versioned facility table and return what is stored."""
+    return publish(spark, facility_change_history(SourceTables(spark, folder).snapshots), "facility-versions")
 
 
 def facility_snapshot_gaps_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from snapgrid.functions import blanks_to_null, parse_int_prefix, rejection_flag, status_sentinel
 from snapgrid.functions.numbers import has_no_leading_int
 from snapgrid.operators.conform import type_checks, typed_conform
-from snapgrid.operators.integrity import with_reference_flag
+from snapgrid.operators.integrity import orphan_preflight, with_reference_flag
 from snapgrid.operators.loading import append_if_absent, assign_ids, quarantine_reason
-from snapgrid.plans.production_reports import batch_month
+from snapgrid.plans.production_reports import batch_file_profile, batch_month
 from snapgrid.sources.tables import SourceTables
 from snapgrid.sources.warehouse import Warehouse, spec_schema
 from snapgrid.specs import (
@@ -55,25 +55,28 @@ def _reference(df: DataFrame, parent: DataFrame, cols, parent_cols, reason: str,
     return df
 
 
+def _lines_of(raw: DataFrame) -> list:
+    """The columns that give a line's place in its files, where the extract has them."""
+    return [c for c in LINE_ORDER if c in raw.columns]
+
+
 def prepare_catalog(spec: TableSpec, raw: DataFrame) -> Prepared:
-    rows = blanks_to_null(raw.select(*spec.column_names))
-    return Prepared(spec, rows, _required(spec.required), spec.column_names, spec.column_names)
+    order = [*_lines_of(raw), *spec.column_names]
+    return Prepared(spec, blanks_to_null(raw.select(*order)), _required(spec.required), order, spec.column_names)
 
 
 def prepare_aps(raw: DataFrame, occupations: DataFrame) -> Prepared:
-    spec = PRIMARY_CARE_OCCUPATIONS
-    rows = blanks_to_null(raw.select(*spec.column_names))
-    checks = _required(spec.required)
-    rows = _reference(rows, blanks_to_null(occupations.select("cod_cbo")), ["cod_cbo"], ["cod_cbo"],
-                      "unknown_cod_cbo", checks)
-    return Prepared(spec, rows, checks, spec.column_names, spec.column_names)
+    p = prepare_catalog(PRIMARY_CARE_OCCUPATIONS, raw)
+    p.rows = _reference(p.rows, blanks_to_null(occupations.select("cod_cbo")), ["cod_cbo"], ["cod_cbo"],
+                        "unknown_cod_cbo", p.checks)
+    return p
 
 
 def prepare_facilities(raw: DataFrame) -> Prepared:
     spec = FACILITIES
-    rows = blanks_to_null(typed_conform(raw, spec, flag_types=True))
+    rows = blanks_to_null(typed_conform(raw, spec, keep=LINE_ORDER, flag_types=True))
     checks = type_checks(rows) + _required(spec.required)
-    return Prepared(spec, rows, checks, spec.column_names, spec.column_names)
+    return Prepared(spec, rows, checks, [*_lines_of(raw), *spec.column_names], spec.column_names)
 
 
 def prepare_rules(raw: DataFrame, procedures: DataFrame, occupations: DataFrame) -> Prepared:
@@ -131,7 +134,7 @@ def prepare_production(raw: DataFrame, snapshots: DataFrame, procedures: DataFra
     rows = _reference(rows, _named_snapshots(snapshots), ["cod_cnes", "competencia"], ["cod_cnes", "competencia"],
                       "no_snapshot_for_month", checks)
     rows = rows.withColumn("is_glosada", rejection_flag("situacao"))
-    return Prepared(spec, rows, checks, LINE_ORDER, spec.column_names + ["is_glosada", *supplied])
+    return Prepared(spec, rows, checks, _lines_of(raw) or spec.column_names, spec.column_names + ["is_glosada", *supplied])
 
 
 def valid_lines(p: Prepared) -> DataFrame:
@@ -193,10 +196,11 @@ def load(wh: Warehouse, p: Prepared, *, fail_on_invalid: bool = False) -> dict:
         else:
             fresh = fresh.withColumn("id", F.lit(None).cast("bigint"))
         fresh = assign_ids(fresh, FACT_ID_ORDER, int(top))
-    inserted = fresh.count()
+    given = [c for c in spec.column_names if c not in LINE_ORDER]
+    inserted, *filled = fresh.agg(F.count(F.lit(1)), *[F.count(c) for c in given]).first()
     if inserted:
         wh.append(fresh, spec.name, spec.partition_by, sort_by=[c for c in spec.key if c != "competencia"])
-    return _report(spec.name, read, inserted, read - invalid - inserted, invalid, "loaded")
+    return _report(spec.name, read, inserted, read - invalid - inserted, invalid, "loaded") | {"values_inserted": sum(filled)}
 
 
 def load_by_file(p: Prepared, stored: DataFrame) -> DataFrame:
@@ -243,6 +247,11 @@ def _stored_output(wh: Warehouse, spec: TableSpec, columns) -> DataFrame:
     return stored_table(wh, spec).select(*columns)
 
 
+def keep_profiles(wh: Warehouse, lines: DataFrame) -> None:
+    """Profile the batch files that are about to be loaded, and keep the profiles beside the load report."""
+    wh.append(batch_file_profile(lines), "batch_profile")
+
+
 def _single_load(spark: SparkSession, p: Prepared, label: str) -> DataFrame:
     wh = Warehouse.fresh(spark, label)
     report = load(wh, p)
@@ -288,10 +297,19 @@ def staff_load_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return load_by_file(prepare_staff(t.staff, t.snapshots, t.occupations), stored_table(wh, STAFF))
 
 
+def load_batch(wh: Warehouse, t: SourceTables, lines: DataFrame) -> dict:
+    """Load production lines; their files' profiles and the load report are kept in the warehouse."""
+    keep_profiles(wh, lines)
+    report = load(wh, prepare_production(lines, t.snapshots, t.procedures, t.occupations))
+    wh.append(report_frame(lines.sparkSession, [report]), "load_report")
+    return report
+
+
 def load_production_job(spark: SparkSession, folder: str) -> DataFrame:
     t = SourceTables(spark, folder)
-    return _single_load(spark, prepare_production(t.production, t.snapshots, t.procedures, t.occupations),
-                        "production")
+    wh = Warehouse.fresh(spark, "production")
+    load_batch(wh, t, t.production)
+    return _stored_output(wh, PRODUCTION, PRODUCTION.column_names + ["is_glosada"])
 
 
 def assign_fact_ids_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,30 +324,30 @@ STEPS = ("occupations", "procedures", "short_names", "primary_care_occupations",
          "facilities", "rules", "staff", "production")
 
 
+def prepared_table(name: str, t: SourceTables, wh: Warehouse) -> Prepared:
+    """The extract of one table, its references checked against the tables stored so far."""
+    occupations, procedures, facilities = (stored_table(wh, s) for s in (OCCUPATIONS, PROCEDURES, FACILITIES))
+    return {
+        "occupations": lambda: prepare_catalog(OCCUPATIONS, t.occupations),
+        "procedures": lambda: prepare_catalog(PROCEDURES, t.procedures),
+        "short_names": lambda: prepare_catalog(SHORT_NAMES, t.short_names),
+        "primary_care_occupations": lambda: prepare_aps(t.aps_list, occupations),
+        "facilities": lambda: prepare_facilities(t.snapshots),
+        "rules": lambda: prepare_rules(t.rules, procedures, occupations),
+        "staff": lambda: prepare_staff(t.staff, facilities, occupations),
+        "production": lambda: prepare_production(t.production, facilities, procedures, occupations),
+    }[name]()
+
+
 def initial_load(spark: SparkSession, t: SourceTables, wh: Warehouse) -> DataFrame:
     """All eight tables in dependency order; the first table with an invalid line fails
     (nothing of it is written) and every later table is not run."""
-    def prepared(name: str) -> Prepared:
-        occupations = stored_table(wh, OCCUPATIONS)
-        procedures = stored_table(wh, PROCEDURES)
-        facilities = stored_table(wh, FACILITIES)
-        return {
-            "occupations": lambda: prepare_catalog(OCCUPATIONS, t.occupations),
-            "procedures": lambda: prepare_catalog(PROCEDURES, t.procedures),
-            "short_names": lambda: prepare_catalog(SHORT_NAMES, t.short_names),
-            "primary_care_occupations": lambda: prepare_aps(t.aps_list, occupations),
-            "facilities": lambda: prepare_facilities(t.snapshots),
-            "rules": lambda: prepare_rules(t.rules, procedures, occupations),
-            "staff": lambda: prepare_staff(t.staff, facilities, occupations),
-            "production": lambda: prepare_production(t.production, facilities, procedures, occupations),
-        }[name]()
-
     rows, stopped = [], False
     for step, name in enumerate(STEPS, start=1):
         if stopped:
             rows.append((name, step, "not_run", None, None, None, None))
             continue
-        r = load(wh, prepared(name), fail_on_invalid=True)
+        r = load(wh, prepared_table(name, t, wh), fail_on_invalid=True)
         stopped = r["status"] == "failed"
         rows.append((name, step, r["status"], r["rows_read"], r["rows_inserted"], r["rows_skipped"], r["rows_invalid"]))
     schema = ("table_name string, step int, status string, rows_read bigint, rows_inserted bigint, "
@@ -337,6 +355,33 @@ def initial_load(spark: SparkSession, t: SourceTables, wh: Warehouse) -> DataFra
     return spark.createDataFrame(rows, schema)
 
 
+ORPHANS = "orphan_facility_months"
+
+
+def load_setting_aside(spark: SparkSession, t: SourceTables, wh: Warehouse, tables=STEPS) -> DataFrame:
+    """The given tables in dependency order, with faulty lines set aside in quarantine instead of stopping
+    the load, so that it reaches the production facts.
+
+    Before staff and production load, the (facility, month) pairs that they use without a
+    stored snapshot are added to the table of orphans. Production batches keep their profiles. One row per
+    table says what became of its lines and how many values were stored."""
+    reports = []
+    for name in tables:
+        p = prepared_table(name, t, wh)
+        if name in ("staff", "production"):
+            pair = ["cod_cnes", "competencia"]
+            orphans = orphan_preflight(p.rows, stored_table(wh, FACILITIES), pair)
+            known = wh.read(ORPHANS, orphans.schema)
+            wh.append(orphans.join(known, pair, "left_anti").checkpoint(), ORPHANS)
+        if name == "production":
+            keep_profiles(wh, t.production)
+        reports.append(load(wh, p))
+    wh.append(report_frame(spark, reports), "load_report")
+    rows = [tuple(r[k] for k in ("table_name", "rows_read", "rows_invalid", "rows_skipped", "rows_inserted", "values_inserted")) for r in reports]
+    return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_quarantined bigint, rows_skipped bigint, "
+                                       "rows_inserted bigint, values_inserted bigint")
+
+
 def warehouse_initial_load_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "initial-load")
     return initial_load(spark, SourceTables(spark, folder), wh)
@@ -345,7 +390,7 @@ def warehouse_initial_load_job(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_month(spark: SparkSession, t: SourceTables, wh: Warehouse, month) -> dict:
     """Append the lines of batch files named for ``month`` to the stored fact table."""
     lines = t.production.where(batch_month(F.col("source_file")) == F.lit(month))
-    return load(wh, prepare_production(lines, t.snapshots, t.procedures, t.occupations))
+    return load_batch(wh, t, lines)
 
 
 def monthly_incremental_load_job(spark: SparkSession, folder: str, month=None) -> DataFrame:
@@ -355,7 +400,6 @@ def monthly_incremental_load_job(spark: SparkSession, folder: str, month=None) -
         month = t.production.agg(F.max(batch_month(F.col("source_file")))).first()[0]
     wh = Warehouse.fresh(spark, "incremental")
     earlier = t.production.where(batch_month(F.col("source_file")) < F.lit(month))
-    load(wh, prepare_production(earlier, t.snapshots, t.procedures, t.occupations))
-    report = incremental_month(spark, t, wh, month)
-    wh.append(report_frame(spark, [report]), "load_report")
+    load_batch(wh, t, earlier)
+    incremental_month(spark, t, wh, month)
     return _stored_output(wh, PRODUCTION, PRODUCTION.column_names + ["is_glosada"])

@@ -124,7 +124,9 @@ def _around(fp: Column) -> Column:
 def link_fingerprints(distinct: DataFrame) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``MOST_BITS`` bits of each other, directly or
     over others."""
-    keyed = distinct.select("fp", F.explode(_keys(F.col("fp"))).alias("key"))
+    # One small row becomes many keys, so the rows are spread over all tasks first.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = distinct.repartition(tasks, "fp").select("fp", F.explode(_keys(F.col("fp"))).alias("key"))
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     candidates = stored(keyed.join(shared, "key"), "fingerprint-keys")
     members = candidates.where(F.col("n") <= FEW).groupBy("key").agg(F.sort_array(F.collect_list("fp")).alias("fps"))

@@ -37,16 +37,20 @@ SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
 
 
 class _Powers:
-    """Powers of the hash base and of its inverse, grown to the longest slice seen."""
+    """Powers of the hash base and of its inverse. Those for a usual slice are kept; a longer text
+    gets its own, which go with it."""
 
     def __init__(self):
         self.up = self.down = np.ones(1, dtype=np.uint64)
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
+        up, down = self.up, self.down
+        if len(up) < n:
             size = max(n, SLICE_BYTES + 1)
-            self.up, self.down = (np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base)]) for base in (_BASE, _INVERSE))
-        return self.up[:n], self.down[:n]
+            up, down = (np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base)]) for base in (_BASE, _INVERSE))
+            if size == SLICE_BYTES + 1:
+                self.up, self.down = up, down
+        return up[:n], down[:n]
 
 
 _powers = _Powers()

@@ -10,7 +10,8 @@ itself. Only a part of it is ever formed, and none that matters is left out:
   drop out, and common passages seldom count.
 * A column with many rows would give all pairs among them. Its rows are first compared with
   one row only, in rounds with another such row each; what these links already group together
-  needs no comparison any more. The pairs that are left between groups are compared in full.
+  needs no comparison any more. The pairs that are left between groups are compared in full, but
+  those that meet in several wide columns only in the first of these.
 * Each set has a short sketch of parities. Sketches that differ in more places than similar
   sets can differ in shingles end a pair inside the join, before it is written anywhere.
 * The overlap of a pair is counted over blocks of columns. After each block, pairs that can't
@@ -25,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from operator import add
+from operator import add, and_
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,8 @@ PAIRS_PER_ROW = 4
 COLUMN_BLOCKS = 4
 # Pairs are compared in parts of about so many shingles, which bounds a task's memory.
 PAIR_SHINGLES = 1 << 18
+# Wide columns, of which a pair is compared in the first only.
+WIDE_COLUMNS = 256
 SKETCH_LONGS = 16
 SKETCH = [f"sketch_{i}" for i in range(SKETCH_LONGS)]
 
@@ -250,6 +253,25 @@ def _may_be_similar(percent: int) -> Column:
     return (F.least(n, m) * 100 >= percent * F.greatest(n, m)) & (differing * (100 + percent) <= (n + m) * (100 - percent))
 
 
+def _first_meeting(named: DataFrame, columns: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows with marks for the widest columns, and the condition that a pair (the other row's marks end in
+    ``_b``) meets in no earlier one of them. The columns' names, ``WIDE_COLUMNS`` at most, go over the driver."""
+    wide = [row["key"] for row in columns.orderBy(F.desc("all"), "key").limit(WIDE_COLUMNS).select("key").collect()]
+    longs = range(-(-WIDE_COLUMNS // 64))
+
+    def signed(bits: int) -> list[int]:
+        return [int.from_bytes((bits >> 64 * i & (1 << 64) - 1).to_bytes(8), signed=True) for i in longs]
+
+    # A column's own bit, and the bits of all columns before it.
+    bits = [(key, *signed(1 << i), *signed((1 << i) - 1)) for i, key in enumerate(wide)]
+    names = [f"{kind}_{i}" for kind in ("wide", "before") for i in longs]
+    bits = named.sparkSession.createDataFrame(bits, ", ".join(["key long", *[f"{name} long" for name in names]]))
+    held = named.join(F.broadcast(bits), "key").groupBy("set_id").agg(*[F.bit_or(f"wide_{i}").alias(f"wide_{i}") for i in longs])
+    marked = named.join(F.broadcast(bits.select("key", *[f"before_{i}" for i in longs])), "key", "left").join(held, "set_id", "left")
+    marked = marked.fillna(0, [f"wide_{i}" for i in longs]).fillna(-1, [f"before_{i}" for i in longs])
+    return marked, reduce(and_, [F.col(f"wide_{i}").bitwiseAND(F.col(f"wide_{i}_b")).bitwiseAND(F.col(f"before_{i}")) == 0 for i in longs])
+
+
 def link_sets(rows: DataFrame, percent: int) -> DataFrame:
     """(node, component) of the sets that are linked with another one."""
     cells = rows.select("set_id", "n", F.explode("keys").alias("key"))
@@ -271,8 +293,9 @@ def link_sets(rows: DataFrame, percent: int) -> DataFrame:
         named = named.join(rows.select("set_id", *SKETCH), "set_id")
         full = left <= PAIRS_PER_ROW * cell_count or (left_before is not None and left > 0.9 * left_before)
         if full:
-            other = named.select("key", *[F.col(c).alias(f"{c}_b") for c in known])
-            pairs = named.join(other, "key").where((F.col("set_id") < F.col("set_id_b")) & (F.col("group") != F.col("group_b")))
+            named, first_meeting = _first_meeting(named.join(open_.select("key"), "key"), open_)
+            other = named.select("key", *[F.col(c).alias(f"{c}_b") for c in named.columns if c != "key" and not c.startswith("before_")])
+            pairs = named.join(other, "key").where((F.col("set_id") < F.col("set_id_b")) & (F.col("group") != F.col("group_b")) & first_meeting)
         else:
             # The row to compare with: the first of the column in an order that changes each round.
             first = F.min_by(F.struct(*known), F.xxhash64("set_id", F.lit(turn))).alias("first")

@@ -12,7 +12,9 @@ from snapgrid.plans.cleaning import clean_production_reports, failed_report_batc
 from snapgrid.plans.loads import (
     Prepared, load, load_setting_aside, prepare_production, report_frame, stored_table,
 )
-from snapgrid.plans.views import STORED_CLASSIFIED, STORED_REJECTED, classify_facts, facility_directory, reject_facts
+from snapgrid.plans.views import (
+    STORED_CLASSIFIED, STORED_REJECTED, classify_facts, facility_directory, public_projection, reject_facts,
+)
 from snapgrid.sources.tables import SourceTables
 from snapgrid.sources.warehouse import Warehouse
 from snapgrid.specs import (
@@ -28,7 +30,7 @@ def publish_stored_views(spark: SparkSession, wh: Warehouse) -> None:
     """Create or replace the three views over the stored tables. Money columns never reach them."""
     snapshots, names, procedures, occupations, rules, listed = (
         stored_table(wh, s) for s in (FACILITIES, SHORT_NAMES, PROCEDURES, OCCUPATIONS, RULES, PRIMARY_CARE_OCCUPATIONS))
-    facts = stored_table(wh, PRODUCTION).drop(*PRODUCTION.private)
+    facts = public_projection(stored_table(wh, PRODUCTION), PRODUCTION)
     catalogs = (snapshots, names, procedures, occupations)
     facility_directory(snapshots, names).createOrReplaceTempView("facility_directory")
     classify_facts(facts, *catalogs, rules, listed, STORED_CLASSIFIED).createOrReplaceTempView("classified_production")

@@ -13,12 +13,16 @@ windows with one anchor form a run, and runs are what is shuffled:
   transform, with the text positions and match lengths sampled where its runs end. Between
   samples the length of the longest match falls by one per byte, so a single pass over the
   text streams the matching statistics and marks the windows that match elsewhere.
-* Anchors with too many contents for a piece compare the hashes of their windows instead.
+* An anchor with too many contents for one index is split first. Equal windows have the anchor
+  at the same place, so the windows of a run are halved by that place, and each half is grouped
+  by the bytes that all windows of such a half hold. This repeats for groups that are still too
+  large; a half with a single window is equal to all others of its group, so it ends.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +44,10 @@ _SEPARATOR = 0xFF  # never part of UTF-8
 
 def window_runs(texts: Texts) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: text, first window's place in the text, number of
-    windows, hash of the anchor and hash of the content."""
+    windows, the anchor's place in the run, its hash and the hash of the content."""
     n = len(texts.data)
     if n < SPAN:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),) * 2
     prefix = prefix_hashes(texts.data)
     places = np.arange(n - _ANCHOR + 1)
     hashes = range_hashes(prefix, places, places + _ANCHOR)
@@ -63,7 +67,7 @@ def window_runs(texts: Texts) -> tuple[np.ndarray, ...]:
     begin, end = edges[:-1], edges[1:]
     begin, end = begin[whole[begin]], end[whole[begin]]
     content = range_hashes(prefix, begin, end - 1 + SPAN)
-    return text[begin], begin - texts.starts[text[begin]], end - begin, hashes[anchor[begin]], content
+    return text[begin], begin - texts.starts[text[begin]], end - begin, anchor[begin] - begin, hashes[anchor[begin]], content
 
 
 def _suffix_order(data: np.ndarray) -> np.ndarray:
@@ -119,15 +123,16 @@ def repeated_places(data: np.ndarray) -> np.ndarray:
 _PARTS = "anchor long, content long, first int, last int"
 
 
-def _flagged(flags: np.ndarray, owner: np.ndarray, offset: np.ndarray, anchor: np.ndarray, content: np.ndarray) -> pa.RecordBatch:
-    """Runs of flagged windows as first and last offset within their owner."""
+def _flagged(flags: np.ndarray, owner: np.ndarray, offset: np.ndarray, rows: pa.Table) -> pa.RecordBatch:
+    """Runs of flagged windows as first and last offset within the content that owns them."""
     at = np.flatnonzero(flags)
     new = np.ones(len(at) + 1, dtype=bool)
     new[1:-1] = (np.diff(at) > 1) | (owner[at[1:]] != owner[at[:-1]])
     edges = np.flatnonzero(new)
     first, last = at[edges[:-1]], at[edges[1:] - 1]
-    return pa.RecordBatch.from_arrays([pa.array(anchor[owner[first]]), pa.array(content[owner[first]]), pa.array(offset[first], pa.int32()),
-                                       pa.array(offset[last], pa.int32())], ["anchor", "content", "first", "last"])
+    anchor, content, shift = (rows[c].to_numpy()[owner[first]] for c in ("anchor", "content", "shift"))
+    return pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(content), pa.array(offset[first] + shift, pa.int32()),
+                                       pa.array(offset[last] + shift, pa.int32())], ["anchor", "content", "first", "last"])
 
 
 def _index_piece(rows: pa.Table) -> pa.RecordBatch:
@@ -141,19 +146,19 @@ def _index_piece(rows: pa.Table) -> pa.RecordBatch:
     owner = np.repeat(np.arange(len(texts)), sizes + 1)
     offset = np.arange(len(data)) - starts[owner]
     flags = repeated_places(data) & (offset + SPAN <= sizes[owner])
-    return _flagged(flags, owner, offset, rows["anchor"].to_numpy(), rows["content"].to_numpy())
+    return _flagged(flags, owner, offset, rows)
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index rows that come in order of their anchor, in pieces that don't cut an anchor."""
+    """Index rows that come in order of their group, in pieces that don't cut a group."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += batch.column("bytes").nbytes
         while size > PIECE_BYTES:
             rows = pa.Table.from_batches(held).combine_chunks()
-            anchor = rows["anchor"].to_numpy()
-            ends = np.r_[np.flatnonzero(anchor[1:] != anchor[:-1]) + 1]
+            group = rows["group"].to_numpy()
+            ends = np.r_[np.flatnonzero(group[1:] != group[:-1]) + 1]
             used = np.cumsum([len(x.as_buffer()) for x in rows["bytes"]])
             inner = ends[used[ends - 1] <= PIECE_BYTES] if len(ends) else ends
             cut = int(inner[-1]) if len(inner) else int(ends[0]) if len(ends) else 0
@@ -168,14 +173,39 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _index_piece(rows)
 
 
-def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(len(batch)):
-            data = np.frombuffer(batch.column("bytes")[row].as_buffer(), dtype=np.uint8)
-            first = np.arange(len(data) - SPAN + 1)
-            hashes = range_hashes(prefix_hashes(data), first, first + SPAN).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), batch.column(c)[row].as_py())) for c in ("anchor", "content")]
-                                             + [pa.array(first, pa.int32()), pa.array(hashes)], ["anchor", "content", "first", "window"])
+def _halves(runs: DataFrame) -> DataFrame:
+    """Each run's windows with the anchor before the middle of ``low`` to ``high``, and the others; ``group``
+    stands for the bytes common to all windows that such a half can have."""
+    runs = runs.withColumns({"middle": F.expr("shiftright(low + high, 1)"), "nearest": F.expr(f"place - octet_length(bytes) + {SPAN}")})
+    runs = runs.withColumn("skipped", F.expr("greatest(place - middle + 1, 0)"))
+    far = F.expr(f"""if(place >= middle, struct(middle as low, high, shift, place,
+        substring(bytes, 1, place - greatest(middle, nearest) + {SPAN}) as bytes), null)""")
+    near = F.expr("""if(nearest < middle, struct(low, middle as high, shift + skipped as shift, place - skipped as place,
+        substring(bytes, skipped + 1) as bytes), null)""")
+    halves = runs.select("group", "anchor", "content", F.explode(F.array(far, near)).alias("half")).where("half is not null")
+    halves = halves.select("group", "anchor", "content", "half.*")
+    common = F.expr(f"substring(bytes, place - low + 1, {SPAN + 1} + low - high)")
+    return halves.withColumns({"group": F.xxhash64("group", "low", common), "same": F.xxhash64("place", "bytes")})
+
+
+def _split(runs: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """Split groups until none has over ``most`` different runs: the runs of the new groups, and the windows
+    found to be repeated on the way."""
+    small, found = [], []
+    while True:
+        halves = stored(_halves(runs), "run-halves")
+        alike = halves.groupBy("group", "same").agg(
+            F.count("*").alias("times"), F.min(F.struct("anchor", "content", "shift", "place", "low", "high", "bytes")).alias("example"))
+        alike = stored(alike, "distinct-halves")
+        again = halves.join(alike.where("times > 1").select("group", "same"), ["group", "same"])
+        found.append(again.select("anchor", "content", F.col("shift").alias("first"), F.expr(f"shift + octet_length(bytes) - {SPAN}").alias("last")))
+        # Equal halves are repeated from end to end; one of them is enough to find others that match it in part.
+        sizes = alike.groupBy("group").agg(F.count("*").alias("contents")).where("contents > 1")
+        runs = stored(alike.join(sizes, "group").select("group", "contents", "example.*"), "split-runs")
+        small.append(runs.where(F.col("contents") <= most).select("group", "anchor", "content", "shift", "bytes"))
+        runs = runs.where(F.col("contents") > most)
+        if runs.isEmpty():
+            return reduce(DataFrame.union, small), reduce(DataFrame.union, found)
 
 
 def find_repeats(texts: DataFrame, piece_contents: int = PIECE_CONTENTS) -> DataFrame:
@@ -183,41 +213,49 @@ def find_repeats(texts: DataFrame, piece_contents: int = PIECE_CONTENTS) -> Data
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column("text")):
-                text, begin, windows, anchor, content = window_runs(part)
+                text, begin, windows, place, anchor, content = window_runs(part)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("key").take(pa.array(text + part.first)), pa.array(begin, pa.int32()), pa.array(windows, pa.int32()),
-                     pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))], ["key", "begin", "windows", "anchor", "content"])
+                     pa.array(place, pa.int32()), pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))],
+                    ["key", "begin", "windows", "place", "anchor", "content"])
 
-    runs = stored(texts.mapInArrow(runs_of, "key long, begin int, windows int, anchor long, content long"), "window-runs")
+    runs = stored(texts.mapInArrow(runs_of, "key long, begin int, windows int, place int, anchor long, content long"), "window-runs")
     often = runs.groupBy("anchor").count().where("count > 1").select("anchor")
     runs = stored(runs.join(often, "anchor"), "repeated-anchors")
-    contents = runs.groupBy("anchor", "content").agg(F.count("*").alias("runs"), F.min(F.struct("key", "begin", "windows")).alias("example"))
+    contents = runs.groupBy("anchor", "content").agg(F.count("*").alias("runs"), F.min(F.struct("key", "begin", "windows", "place")).alias("example"))
     contents = stored(contents.select("anchor", "content", "runs", "example.*"), "run-contents")
     partly = contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.min("runs").alias("least")).where("contents > 1 and least = 1")
 
     wanted = contents.join(partly.select("anchor", "contents"), "anchor").groupBy("key").agg(
-        F.collect_list(F.struct("anchor", "content", "contents", "begin", "windows")).alias("wanted"))
+        F.collect_list(F.struct("anchor", "content", "contents", "begin", "windows", "place")).alias("wanted"))
+
+    kinds = {"anchor": pa.int64(), "content": pa.int64(), "contents": pa.int64(), "place": pa.int32()}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, wanted in zip(batch.column("text"), batch.column("wanted")):
                 data, rows = text.as_buffer(), wanted.as_py()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row[c] for row in rows], pa.int64()) for c in ("anchor", "content", "contents")]
+                    [pa.array([row[c] for row in rows], kind) for c, kind in kinds.items()]
                     + [pa.array([data[row["begin"]:row["begin"] + row["windows"] - 1 + SPAN].to_pybytes() for row in rows], pa.binary())],
-                    ["anchor", "content", "contents", "bytes"])
+                    [*kinds, "bytes"])
 
     # Equal rows have one key; one of their texts is enough.
-    pieces = texts.join(wanted, "key").select("text", "wanted").mapInArrow(cut, "anchor long, content long, contents long, bytes binary")
-    pieces = stored(pieces.dropDuplicates(["anchor", "content"]), "run-texts")
-    narrow = pieces.where(F.col("contents") <= piece_contents).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_index, _PARTS)
-    hashed = pieces.where(F.col("contents") > piece_contents).mapInArrow(_window_hashes, "anchor long, content long, first int, window long")
-    twice = hashed.groupBy("anchor", "window").count().where("count > 1").drop("count")
-    wide = hashed.join(twice, ["anchor", "window"]).select("anchor", "content", "first", F.col("first").alias("last"))
+    pieces = texts.join(wanted, "key").select("text", "wanted").mapInArrow(
+        cut, "anchor long, content long, contents long, place int, bytes binary")
+    pieces = stored(pieces.dropDuplicates(["anchor", "content"]), "run-texts").withColumns({"group": F.col("anchor"), "shift": F.lit(0)})
+    indexed = pieces.where(F.col("contents") <= piece_contents).select("group", "anchor", "content", "shift", "bytes")
+    crowded = pieces.where(F.col("contents") > piece_contents)
+    repeated = []
+    if not crowded.isEmpty():
+        split, again = _split(crowded.withColumns({"low": F.lit(0), "high": F.lit(SPAN - _ANCHOR + 1)}), piece_contents)
+        indexed = indexed.union(split)
+        repeated.append(again)
+    repeated.append(indexed.repartition("group").sortWithinPartitions("group").mapInArrow(_index, _PARTS))
 
     whole = contents.where("runs > 1").select("anchor", "content", F.lit(0).alias("first"), (F.col("windows") - 1).alias("last"))
     single = contents.where("runs = 1").select("anchor", "content")
-    found = whole.union(narrow.union(wide).join(single, ["anchor", "content"], "left_semi"))
+    found = whole.union(reduce(DataFrame.union, repeated).join(single, ["anchor", "content"], "left_semi"))
     return runs.join(found, ["anchor", "content"]).select(
         "key", (F.col("begin") + F.col("first")).alias("begin"), (F.col("begin") + F.col("last") + SPAN).alias("end"))
 

@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 from snapgrid.session import scratch_path
 
 
-def _written(links: DataFrame) -> tuple[DataFrame, tuple]:
-    """The links from their files, with their number and a checksum."""
+def _written(links: DataFrame) -> DataFrame:
     path = scratch_path(links.sparkSession, "links")
     links.write.parquet(path)
-    links = links.sparkSession.read.schema(links.schema).parquet(path)
-    state = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-    return links, tuple(state)
+    return links.sparkSession.read.schema(links.schema).parquet(path)
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether each larger end has one link and is no link's smaller end. The smaller ends are then the
+    components' smallest nodes."""
+    ends = links.select(F.col("high").alias("node"), F.lit(1).alias("up")).union(links.select("low", F.lit(0)))
+    ends = ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("links"))
+    return not ends.where("up > 0 and links > 1").agg(F.count("*")).first()[0]
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -28,8 +33,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     after its smallest node. Links with a null end are ignored."""
     a, b = F.col(left), F.col(right)
     star = links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
-    star, state = _written(star)
-    while state[0]:
+    star = _written(star)
+    while not _only_stars(star):
         both = star.select(F.col("high").alias("node"), F.col("low").alias("other")).union(star.select("low", "high"))
         lowest = both.groupBy("node").agg(F.min("other").alias("least"))
         lowest = lowest.select("node", F.least("node", "least").alias("least"))
@@ -37,10 +42,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         lowest = large.groupBy("high").agg(F.min("low").alias("least"))
         small = large.join(lowest, "high").select(F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low")).alias("high"),
                                                   F.col("least").alias("low"))
-        before = state
-        star, state = _written(small.union(lowest).distinct())
-        if state == before:
-            break
+        star = _written(small.union(lowest).distinct())
     return star.select(F.col("high").alias("node"), F.col("low").alias("component")).union(star.select("low", "low").distinct())
 
 

@@ -201,7 +201,10 @@ def matrix_rows(documents: DataFrame, common: np.ndarray, percent: int) -> DataF
 
     schema = ", ".join(["set_id long, n long, keys array<long>, shingles array<long>", *[f"{part} long" for part in SKETCH]])
     distinct = texts_only.mapInArrow(rows, schema).groupBy("set_id").agg(*[F.first(c).alias(c) for c in ("n", "keys", "shingles", *SKETCH)])
-    return stored(distinct, "shingle-rows")
+    distinct = stored(distinct, "shingle-rows")
+    for table in (counts, shared):  # the rows are in files now, so no task asks for these again
+        table.destroy()
+    return distinct
 
 
 def count_overlaps(a: pa.ListArray, b: pa.ListArray, percent: int) -> np.ndarray:

@@ -29,6 +29,8 @@ LABELLED_ROWS = 10_000
 WORDS = 1_000
 LEAN = 3.0
 GRADES = 3
+# More repeats of a word within a text tell nothing more, in fitting and in scoring.
+MOST_REPEATS = 20
 
 # Words here are runs of letters: punctuation and digits separate them too.
 _NOT_LETTER = np.ones(256, dtype=bool)
@@ -59,7 +61,7 @@ class SeverityModel:
         return _sigmoid(evidence[:, None] - self.thresholds).sum(axis=1)
 
     def evidence(self, text: np.ndarray, words: np.ndarray, texts: int) -> np.ndarray:
-        """``w . x`` for each text, ``x`` being ``log(1 + count)`` of each model word."""
+        """``w . x`` for each text, ``x`` being ``log(1 + count)`` of each model word, counted up to ``MOST_REPEATS``."""
         row, column, value = _counted(text, words, self.words)
         return np.bincount(row, self.weights[column] * value, minlength=texts)
 
@@ -69,7 +71,7 @@ def _counted(text: np.ndarray, words: np.ndarray, known: np.ndarray) -> tuple[np
     at = np.minimum(np.searchsorted(known, words), len(known) - 1)
     hit = known[at] == words
     pair, count = np.unique(text[hit] * len(known) + at[hit], return_counts=True)
-    return pair // len(known), pair % len(known), np.log1p(count)
+    return pair // len(known), pair % len(known), np.log1p(np.minimum(count, MOST_REPEATS))
 
 
 def telling_words(text: np.ndarray, words: np.ndarray, toxic: np.ndarray, most: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -138,8 +140,7 @@ def fit_model(documents: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS
             ends = np.searchsorted(text, np.arange(len(texts) + 1))
             for begin, end in zip(ends[:-1], ends[1:]):
                 found, count = np.unique(words[begin:end], return_counts=True)
-                # A count beyond a few tells nothing more.
-                out.append(np.repeat(found, np.minimum(count, 20)).view(np.int64))
+                out.append(np.repeat(found, np.minimum(count, MOST_REPEATS)).view(np.int64))
         return pa.array(out, pa.list_(pa.int64()))
 
     known = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapgrid.llm.quality_rules import best_threshold
+from snapgrid.llm.store import stored
 from snapgrid.llm.words import find_words, text_slices
 from snapgrid.sources.tables import read_table
 
@@ -74,22 +75,20 @@ def _counted(text: np.ndarray, words: np.ndarray, known: np.ndarray) -> tuple[np
     return pair // len(known), pair % len(known), np.log1p(np.minimum(count, MOST_REPEATS))
 
 
-def telling_words(text: np.ndarray, words: np.ndarray, toxic: np.ndarray, most: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """The words whose presence differs most between toxic and other texts, by hash, and how
-    many standard errors their log odds lie from even. ``words`` are in order within each text."""
-    new = np.ones(len(words), dtype=bool)
-    new[1:] = (words[1:] != words[:-1]) | (text[1:] != text[:-1])
-    held = [np.unique(words[new & flags[text]], return_counts=True) for flags in (toxic, ~toxic)]
-    known = np.union1d(held[0][0], held[1][0])
-    with_, without = np.zeros((2, len(known)), dtype=np.int64)
-    for counts, (found, texts) in zip((with_, without), held):
-        counts[np.searchsorted(known, found)] = texts
-    odds = [(n + 0.5) / (total - n + 0.5) for n, total in ((with_, toxic.sum()), (without, (~toxic).sum()))]
-    error = np.sqrt(1 / (with_ + 0.5) + 1 / (without + 0.5))
-    lean = np.log(odds[0] / odds[1]) / error
-    best = np.argsort(-np.abs(lean), kind="stable")[:most]
-    best = np.sort(best[(np.abs(lean[best]) >= LEAN) | (np.arange(len(best)) == 0)])
-    return known[best], lean[best]
+def telling_words(held: DataFrame, texts: int, toxic: int, most: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """The words whose presence differs most between toxic and other texts, by hash, and how many
+    standard errors their log odds lie from even. ``held`` has the ``words`` of each text and
+    whether it is ``toxic``; of these texts, ``toxic`` are. Only the words chosen reach the driver."""
+    counts = held.select("toxic", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(
+        F.count_if("toxic").alias("with"), F.count_if(~F.col("toxic")).alias("without"))
+    with_, without = F.col("with") + 0.5, F.col("without") + 0.5
+    odds = F.ln(with_ / (toxic + 1 - with_)) - F.ln(without / (texts - toxic + 1 - without))
+    leaning = counts.select("word", (odds / F.sqrt(1 / with_ + 1 / without)).alias("lean"))
+    best = leaning.orderBy(F.abs("lean").desc(), "word").limit(most).toArrow()
+    words, lean = best["word"].to_numpy().view(np.uint64), best["lean"].to_numpy()
+    kept = np.flatnonzero((np.abs(lean) >= LEAN) | (np.arange(len(lean)) == 0))
+    kept = kept[np.argsort(words[kept])]
+    return words[kept], lean[kept]
 
 
 def severity_grades(text: np.ndarray, words: np.ndarray, toxic: np.ndarray, telling: np.ndarray) -> np.ndarray:
@@ -128,8 +127,8 @@ def fit_ordinal(row: np.ndarray, column: np.ndarray, value: np.ndarray, grade: n
 
 
 def fit_model(documents: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> SeverityModel | None:
-    """The model fitted on at most ``rows`` labelled documents; only their word hashes reach
-    the driver."""
+    """The model fitted on at most ``rows`` labelled documents; of their words, only those that the
+    model sees reach the driver."""
     chosen = (labels.where("toxic is not null and doc_id is not null")
               .select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(rows))
 
@@ -144,20 +143,27 @@ def fit_model(documents: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS
         return pa.array(out, pa.list_(pa.int64()))
 
     known = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    found = known.select("doc_id", "toxic", F.arrow_udf(distinct_words, T.ArrayType(T.LongType()))("text").alias("words"))
-    found = found.toArrow().sort_by([("doc_id", "ascending")])
-    toxic = found["toxic"].to_numpy() > 0
-    if toxic.all() or not toxic.any():
+    held = stored(known.select("doc_id", (F.col("toxic") > 0).alias("toxic"), F.arrow_udf(distinct_words, T.ArrayType(T.LongType()))("text").alias("words")),
+                  "labelled-words")
+    texts, toxic_texts = held.agg(F.count("*"), F.count_if("toxic")).first()
+    if toxic_texts in (0, texts):
+        return None
+    telling, lean = telling_words(held, texts, toxic_texts)
+    if not len(telling):
         return None
+
+    def known_words(column: pa.Array) -> pa.Array:
+        words = column.flatten().to_numpy()
+        used = np.isin(words.view(np.uint64), telling)
+        ends = np.cumsum(np.r_[0, column.value_lengths().to_numpy()])
+        return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(used)][ends], pa.int32()), pa.array(words[used]))
+
+    found = held.select("doc_id", "toxic", F.arrow_udf(known_words, T.ArrayType(T.LongType()))("words").alias("words"))
+    found = found.toArrow().sort_by([("doc_id", "ascending")])
+    toxic = found["toxic"].to_numpy()
     lists = found["words"].combine_chunks()
-    del found
     words = lists.flatten().to_numpy().view(np.uint64)
-    text = np.repeat(np.arange(len(toxic), dtype=np.int32), lists.value_lengths().to_numpy())
-    telling, lean = telling_words(text, words, toxic)
-    # The model sees no other words, and they are most of the memory.
-    used = telling[np.minimum(np.searchsorted(telling, words), len(telling) - 1)] == words
-    text, words = text[used].astype(np.int64), words[used]
-    del lists, used
+    text = np.repeat(np.arange(len(toxic)), lists.value_lengths().to_numpy())
     grade = severity_grades(text, words, toxic, telling[lean > 0])
     row, column, value = _counted(text, words, telling)
     weights, thresholds = fit_ordinal(row, column, value, grade, len(telling))

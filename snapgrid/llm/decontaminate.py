@@ -216,9 +216,11 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, all columns kept."""
-    found = stored(find_benchmark(documents, benchmark).select("doc_id").distinct(), "contaminated")
-    return documents.join(found, "doc_id", "left_anti").select(documents.columns)
+    """The documents that hold no benchmark item, all columns kept. Texts decide, not ids: rows
+    with a null id can go, and a clean row stays beside another one with its id."""
+    rows = documents.select(F.struct("*").alias("document"), F.xxhash64("text").alias("doc_id"), "text")
+    found = stored(find_benchmark(rows.select("doc_id", "text"), benchmark).select("doc_id").distinct(), "contaminated")
+    return rows.join(found, "doc_id", "left_anti").select("document.*")
 
 
 def decontaminate_job(spark: SparkSession, folder: str) -> DataFrame:

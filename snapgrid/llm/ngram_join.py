@@ -329,9 +329,16 @@ def group_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The document with the smallest id of each group, all columns kept."""
-    others = stored(group_similar(documents, percent).where("component_id < doc_id").select("doc_id"), "near-copies")
-    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    """The document with the smallest id of each group, all columns kept. A null id comes last. Of
+    rows with equal ids and texts one stays; texts without words are no copies and all stay."""
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    rows = documents.select(F.struct("*").alias("document"), key.alias("doc_id"), "text")
+    grouped = group_similar(rows.select("doc_id", "text"), percent).where("n_shingles > 0")
+    grouped = grouped.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("kept"))
+    copies = stored(grouped.select("doc_id", (F.col("kept") == F.col("doc_id")).alias("first"), "rows").where("not first or rows > 1"), "near-copies")
+    alone = rows.join(copies.select("doc_id"), "doc_id", "left_anti").select("document")
+    repeated = rows.join(copies.where("first").select("doc_id"), "doc_id").groupBy("doc_id").agg(F.first("document").alias("document"))
+    return alone.union(repeated.select("document")).select("document.*")
 
 
 def ngram_join_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,8 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(ey[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)")
-_KEY_FILE = re.compile(r"-----BEGIN ((?:[A-Z0-9]+ )*PRIVATE KEY)-----([A-Za-z0-9+/=\s\\]+)-----END \1-----")
+_KEY_FILE = re.compile(r"-----BEGIN ((?:[A-Z0-9]+ )*PRIVATE KEY)-----(?:(?:\\n|\s)+Proc-Type: 4,ENCRYPTED(?:\\n|\s)+DEK-Info: [A-Z0-9-]+,([0-9A-F]+))?"
+                       r"([A-Za-z0-9+/=\s\\]+)-----END \1-----")
 _BASE64 = re.compile(r"[A-Za-z0-9+/]{40,}={0,2}")
 _HEX_ANY = re.compile(r"[0-9A-Fa-f]{64,}")
 BASE_KINDS = ("assign", "access", "hex")
@@ -36,6 +37,8 @@ _FOUND = T.StructType([*(T.StructField(f"n_{kind}", T.LongType()) for kind in BA
                        T.StructField("base_sha256", T.StringType()), T.StructField("spans", T.StringType())])
 
 _OPENSSH = b"openssh-key-v1\0"
+# Object identifiers of password-based encryption begin like this: 1.2.840.113549.1.5 and 1.2.840.113549.1.12.
+_PASSWORD_BASED = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 
 
 def _decode(text: str) -> bytes:
@@ -68,7 +71,8 @@ def _records(data: bytes, begin: int, end: int) -> list[tuple[int, int, int]] |
 
 def is_key(data: bytes) -> bool:
     """Whether the bytes are a private key: a sequence that begins with a small version number
-    and holds key material, its nested lengths exact; or named fields with length prefixes."""
+    and holds key material, its nested lengths exact; the same encrypted, as a method of password-based
+    encryption and the encrypted bytes; or named fields with length prefixes."""
     if data.startswith(_OPENSSH):
         at = len(_OPENSSH)
         for _ in range(3):
@@ -80,12 +84,22 @@ def is_key(data: bytes) -> bool:
     if not outer or len(outer) != 1:
         return False
     inner = _records(data, *outer[0][1:])
+    if inner and [tag for tag, _, _ in inner] == [0x30, 4]:
+        method = _records(data, *inner[0][1:])
+        return bool(method) and method[0][0] == 6 and data[method[0][1]:method[0][2]].startswith(_PASSWORD_BASED)
     if not inner or len(inner) < 2 or inner[0][0] != 2 or inner[0][2] - inner[0][1] != 1:
         return False
     nested = all(tag != 0x30 or _records(data, begin, end) is not None for tag, begin, end in inner)
     return nested and any(tag in (2, 4) and end - begin >= 16 for tag, begin, end in inner[1:])
 
 
+def _is_key_file(salt: str | None, body: str) -> bool:
+    """Whether the body of a key file is a key. If the file names a cipher and its salt, the body has
+    no structure of its own but fills whole cipher blocks."""
+    data = _decode(re.sub(r"\\n|\s", "", body))
+    return len(data) >= 16 and len(data) % 8 == 0 if salt else is_key(data)
+
+
 def _is_signed_token(header: str, payload: str) -> bool:
     try:
         head = json.loads(_decode(header))
@@ -111,8 +125,7 @@ def confirmed_spans(text: str) -> list[tuple[int, int, int]]:
     if "." in text and "ey" in text:
         found += [(m.start(), 3, m.end()) for m in _TOKEN.finditer(text) if _is_signed_token(m[1], m[2])]
     if "-----BEGIN " in text:
-        found += [(m.start(), 4, m.end()) for m in _KEY_FILE.finditer(text)
-                  if is_key(_decode(re.sub(r"\\n|\s", "", m[2])))]
+        found += [(m.start(), 4, m.end()) for m in _KEY_FILE.finditer(text) if _is_key_file(m[2], m[3])]
     files = [(begin, end) for begin, kind, end in found if kind == 4]
     for kind, pattern, decode in ((5, _BASE64, _decode), (6, _HEX_ANY, lambda x: bytes.fromhex(x[:len(x) // 2 * 2]))):
         found += [(m.start(), kind, m.end()) for m in pattern.finditer(text)
@@ -157,11 +170,13 @@ def redact(text: str, mark: str = "[SECRET]") -> str:
 
 
 def redact_secrets(documents: DataFrame) -> DataFrame:
-    """The documents with secrets replaced in ``text`` and ``n_chars`` brought up to date."""
+    """The documents with secrets replaced in ``text`` and ``n_chars``, if there, brought up to date."""
     def clean(column: pa.Array) -> pa.Array:
         return pa.array([None if t is None else redact(t) for t in column.to_pylist()], pa.string())
 
     cleaned = documents.withColumn("text", F.arrow_udf(clean, T.StringType())(F.col("text")))
+    if "n_chars" not in documents.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
 
 

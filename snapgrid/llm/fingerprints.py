@@ -121,22 +121,28 @@ def _around(fp: Column) -> Column:
     return F.transform(F.lit([_signed(f) for f in flips]).cast("array<long>"), lambda flip: fp.bitwiseXOR(flip))
 
 
+def _spread(distinct: DataFrame) -> DataFrame:
+    """The fingerprints dealt over all tasks, as each small row is about to become many."""
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # By a hash of its own: rows that lie by fingerprint already would stay in the few tasks that hold them.
+    return distinct.repartition(tasks, F.xxhash64("fp"))
+
+
 def link_fingerprints(distinct: DataFrame) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``MOST_BITS`` bits of each other, directly or
     over others."""
-    # One small row becomes many keys, so the rows are spread over all tasks first.
-    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = distinct.repartition(tasks, "fp").select("fp", F.explode(_keys(F.col("fp"))).alias("key"))
+    keyed = _spread(distinct).select("fp", F.explode(_keys(F.col("fp"))).alias("key"))
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    candidates = stored(keyed.join(shared, "key"), "fingerprint-keys")
+    # Spark's size estimates leave out that rows are multiplied, so no side of these joins may be broadcast.
+    candidates = stored(keyed.join(shared.hint("merge"), "key"), "fingerprint-keys")
     members = candidates.where(F.col("n") <= FEW).groupBy("key").agg(F.sort_array(F.collect_list("fp")).alias("fps"))
     pairs = members.select(F.posexplode("fps").alias("i", "a"), "fps").select("a", F.explode(F.expr("slice(fps, i + 2, size(fps))")).alias("b"))
     near = pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MOST_BITS)
     crowded = candidates.where(F.col("n") > FEW).select("fp").distinct()
-    around = crowded.select("fp", F.explode(_around(F.col("fp"))).alias("value"))
+    around = _spread(crowded).select("fp", F.explode(_around(F.col("fp"))).alias("value"))
     # Each value sends one link for each fingerprint around it but the smallest.
     least = around.groupBy("value").agg(F.min("fp").alias("a"), F.max("fp").alias("z")).where("a < z").select("value", "a")
-    stars = around.join(least, "value").select("a", F.col("fp").alias("b")).where("a < b")
+    stars = around.join(least.hint("merge"), "value").select("a", F.col("fp").alias("b")).where("a < b")
     return near.union(stars).distinct()
 
 

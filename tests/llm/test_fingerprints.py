@@ -64,3 +64,9 @@ def test_links_connect_what_all_pairs_connect(spark, monkeypatch, few):
         low, high = sorted((group[place[a]], group[place[b]]))
         group = [low if g == high else g for g in group]
     assert group == plain_groups(values)
+
+
+def test_values_around_fingerprints_are_not_broadcast(spark, capsys):
+    fp.link_fingerprints(spark.range(40).withColumnRenamed("id", "fp")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -226,13 +226,15 @@ def similar_names(names: DataFrame) -> DataFrame:
     """(name, other, name_distance) for all different ``names`` within two edits, both ways round.
 
     Two such names become equal when up to two characters are removed from each. They meet in a
-    join on these shortened forms, so only names that are nearly equal are compared.
+    join on these shortened forms, so only names that are nearly equal are compared. A name has hundreds
+    of forms, which Spark's size estimates leave out, so the join is told not to broadcast them.
     """
     shorter = F.expr("""transform(sequence(1, length(name)), i -> transform(sequence(i, length(name)), j ->
         xxhash64(concat(substring(name, 1, i - 1), substring(name, i + 1, j - i - 1), substring(name, j + 1)))))""")
     forms = F.array_distinct(F.concat(F.array(F.xxhash64("name")), F.flatten(shorter)))
-    keyed = names.where("name <> ''").select("name", F.explode(forms).alias("form"))
-    met = keyed.join(keyed.select("form", F.col("name").alias("other")), "form").where("name < other").select("name", "other").distinct()
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = names.where("name <> ''").repartition(tasks, F.xxhash64("name")).select("name", F.explode(forms).alias("form"))
+    met = keyed.join(keyed.select(F.col("name").alias("other"), "form").hint("merge"), "form").where("name < other").select("name", "other").distinct()
     near = met.withColumn("name_distance", F.levenshtein("name", "other")).where(F.col("name_distance") <= MAX_NAME_DISTANCE)
     return near.select("name", "other", "name_distance").union(near.select("other", "name", "name_distance"))
 

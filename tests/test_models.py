@@ -81,3 +81,10 @@ def test_duplicate_matching_finds_all_similar_names(spark):
     assert pairs(M.duplicate_professional_matching(staff)) == {("333", "222", 1)}
     assert pairs(M.duplicate_professional_matching(staff, across_facilities=True)) == {
         ("333", "222", 1), ("444", "222", 1), ("444", "333", 2), ("555", "111", 0)}
+
+
+def test_forms_of_names_are_not_broadcast(spark, capsys):
+    names = spark.range(50).select(F.concat(F.lit("PERSON "), "id").alias("name"))
+    M.similar_names(names).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapgrid.llm.bits import HashBits
+from snapgrid.llm.bits import HashBits, width_for
 from snapgrid.llm.store import stored
 from snapgrid.llm.words import Texts, find_words, mix, sequence_hashes, text_slices
 from snapgrid.operators.graph import connected_components
@@ -177,7 +177,9 @@ def matrix_rows(documents: DataFrame, common: np.ndarray, percent: int) -> DataF
 
     texts_only = documents.select("text")
     found = texts_only.mapInArrow(leads, "key long").groupBy("key").count().where("count > 1")
-    shared = context.broadcast(HashBits.collect(found, "key", 26))
+    found = stored(found.select("key"), "shared-shingles")
+    # The filter grows with the shared shingles. A full one would let every set pass, which then is written whole.
+    shared = context.broadcast(HashBits.collect(found, "key", width_for(found.count())))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

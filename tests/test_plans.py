@@ -1,10 +1,14 @@
 """Plan checks: no nested-loop joins or Python evaluation, pruning reaches the scan,
 results do not depend on the partition count."""
 
+import re
+
 from pyspark.sql import functions as F
 
+from snapgrid.operators.temporal import asof_join
 from snapgrid.plans import loads as L
 from snapgrid.plans import views
+from snapgrid.plans.facts import production_facts
 from snapgrid.plans.production_reports import facility_month_summary_job
 from snapgrid.sources.tables import SourceTables
 from snapgrid.sources.warehouse import Warehouse
@@ -50,3 +54,11 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert outs[0] == outs[1]
+
+
+def test_facts_meet_their_snapshots_in_one_shuffle(spark, sf001, capsys):
+    t = SourceTables(spark, sf001)
+    facts = production_facts(t.production, [], by_month=True)
+    asof_join(facts, t.snapshots, ["cod_cnes"], "competencia", "competencia", {"status": "status"}, probes=t.production, broadcast_limit=0).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("REPARTITION_BY_COL") == 1 and not re.search(r"Exchange hashpartitioning\(cod_cnes#\d+, competencia#\d+, cod_proced", plan)

@@ -27,6 +27,7 @@ from snapgrid.plans.facts import production_facts
 from snapgrid.plans.views import first_rule_per_pair
 from snapgrid.session import scratch_path
 from snapgrid.sources.tables import SourceTables
+from snapgrid.sources.warehouse import publish
 from snapgrid.specs import CARE_LEVELS
 
 # ---------------------------------------------------------------- rejection risk
@@ -44,14 +45,14 @@ CATEGORICAL = ["rule_level", "natureza", "tipo_estabelecimento", "facility_level
 
 def risk_features(production: DataFrame, rules: DataFrame, snapshots: DataFrame, aps_list: DataFrame) -> DataFrame:
     """Facts with label and raw features: rule values, list membership, as-of facility attributes."""
-    facts = production_facts(production, ["qtd_apresentada"]).withColumn(
+    facts = production_facts(production, ["qtd_apresentada"], by_month=True).withColumn(
         "label", (F.col("situacao") != "").cast("double"))
     rule = first_rule_per_pair(rules).select(
         "cod_proced", "cod_cbo", F.col("nivel_atencao").alias("rule_level"), "natureza", F.lit(1.0).alias("has_rule"))
     df = facts.join(sized_broadcast(rule), ["cod_proced", "cod_cbo"], "left")
     df = membership_flag(df, aps_list, "cod_cbo", "listed")
     df = df.join(
-        asof_join(df.select("cod_cnes", "competencia").distinct(), snapshots, ["cod_cnes"], "competencia",
+        asof_join(production.select("cod_cnes", "competencia").distinct(), snapshots, ["cod_cnes"], "competencia",
                   "competencia", {"tipo_estabelecimento": "tipo_estabelecimento", "nivel_atencao": "facility_level"}),
         ["cod_cnes", "competencia"], "left")
     return df.select(
@@ -65,12 +66,14 @@ def risk_features(production: DataFrame, rules: DataFrame, snapshots: DataFrame,
 
 
 def target_encodings(train: DataFrame) -> dict[str, DataFrame]:
-    """Smoothed training rejection rate per key set: (rejected + m * prior) / (facts + m)."""
+    """Smoothed training rejection rate per key set: (rejected + m * prior) / (facts + m). The tables
+    are stored, so that Spark knows how small they are and need not shuffle the facts to join them."""
     prior = train.agg(F.avg("label")).first()[0] or 0.0
     out = {}
     for name, keys in ENCODED_KEYS.items():
-        out[name] = train.groupBy(*keys).agg(
+        rates = train.groupBy(*keys).agg(
             ((F.sum("label") + F.lit(SMOOTHING * prior)) / (F.count(F.lit(1)) + F.lit(SMOOTHING))).alias(f"te_{name}"))
+        out[name] = publish(train.sparkSession, rates, f"rejection-rates-{name}")
     out["__prior"] = prior
     return out
 
@@ -94,7 +97,7 @@ def risk_pipeline() -> Pipeline:
 def rejection_risk_model(spark: SparkSession, production, rules, snapshots, aps_list,
                          model_path: str | None = None) -> DataFrame:
     """Train on facts before 2025-01-01, save the model, score the later facts."""
-    feats = risk_features(production, rules, snapshots, aps_list).checkpoint()
+    feats = publish(spark, risk_features(production, rules, snapshots, aps_list), "rejection-risk-features")
     train = feats.where(F.col("competencia") < F.lit(TRAIN_BEFORE))
     score = feats.where(F.col("competencia") >= F.lit(TRAIN_BEFORE))
     enc = target_encodings(train)

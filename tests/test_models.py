@@ -88,3 +88,10 @@ def test_forms_of_names_are_not_broadcast(spark, capsys):
     M.similar_names(names).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_rejection_rates_are_stored_before_they_meet_the_facts(spark):
+    train = spark.createDataFrame([("1", "a", "x", 1.0), ("2", "a", "x", 0.0)], "cod_cnes string, cod_proced string, cod_cbo string, label double")
+    rates = M.target_encodings(train)
+    assert all(rates[name].inputFiles() for name in M.ENCODED_KEYS)
+    assert rates["proc"].collect() == [("a", 0.5)]

@@ -17,24 +17,25 @@ STAFF_KEY = ["cod_cnes", "cod_cbo", "cns", "competencia"]
 FACILITY_MONTH = ["cod_cnes", "competencia"]
 
 
-def production_facts(production: DataFrame, columns=None, *, by_month: bool = False) -> DataFrame:
+def production_facts(production: DataFrame, columns=None, *, by_month: bool = False, together=FACT_KEY) -> DataFrame:
     """One row per fact of a production extract.
 
     Exact repeats of a (source_file, line_no) line collapse; then per key
     (cod_cnes, competencia, cod_proced, cod_cbo, situacao with null as '')
     the first line by source_file then line_no is kept. Lines with a null key
     part never merge with others. ``situacao`` comes out with null as ''.
-    ``columns`` limits the payload carried through the shuffle. With ``by_month``, the rows of a
-    facility's month are brought together once, so that later joins and sums by facility and month
+    ``columns`` limits the payload carried through the shuffle.
+
+    Few lines repeat a fact, so sorting them where they are read would only cost memory: a small
+    file can hold millions of lines. They are brought together first, by the part of the key in
+    ``together``, or by facility and month with ``by_month``. Later joins and sums by these columns
     need no further shuffle of the facts.
     """
     df = production.withColumn("situacao", status_sentinel("situacao"))
     if columns is not None:
         keep = list(dict.fromkeys(LINE_ORDER + FACT_KEY + list(columns)))
         df = df.select(*keep)
-    if by_month:
-        df = df.repartition(*FACILITY_MONTH)
-    return first_per_key(df, FACT_KEY, LINE_ORDER, null_keys_merge=False)
+    return first_per_key(df.repartition(*(FACILITY_MONTH if by_month else together)), FACT_KEY, LINE_ORDER, null_keys_merge=False)
 
 
 def with_rejection(facts: DataFrame) -> DataFrame:

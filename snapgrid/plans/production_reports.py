@@ -49,7 +49,9 @@ def _rule_pairs(rules: DataFrame) -> DataFrame:
 
 def facility_month_summary(production: DataFrame) -> DataFrame:
     """Per facility and month: facts, rejected facts, distinct procedures, quantities and money."""
-    facts = production_facts(production, ["qtd_apresentada", "qtd_aprovada", "val_apresentado", "val_aprovado"])
+    # Distinct procedures are counted where their facts are already.
+    facts = production_facts(production, ["qtd_apresentada", "qtd_aprovada", "val_apresentado", "val_aprovado"],
+                             together=["cod_cnes", "competencia", "cod_proced"])
     return facts.groupBy("cod_cnes", "competencia").agg(
         F.count(F.lit(1)).alias("facts"),
         _count_if(_rejected()).alias("rejected_facts"),

@@ -203,7 +203,8 @@ def facility_procedure_clusters(production: DataFrame, k: int = 6, seed: int = 7
     """K-means peer groups of facilities by their share of facts per procedure group
     (the first two digits of the procedure code)."""
     facts = production_facts(production, []).withColumn("grp", F.substring("cod_proced", 1, 2))
-    counts = facts.groupBy("cod_cnes", "grp").agg(F.count(F.lit(1)).alias("__n"))
+    # Every step below reads these few counts, and none the production again.
+    counts = publish(production.sparkSession, facts.groupBy("cod_cnes", "grp").agg(F.count(F.lit(1)).alias("__n")), "procedure-group-counts")
     groups = sorted(r[0] for r in counts.select("grp").distinct().collect())
     shares = counts.withColumn("__s", F.col("__n") / F.sum("__n").over(Window.partitionBy("cod_cnes")))
     wide = shares.groupBy("cod_cnes").pivot("grp", groups).agg(F.first("__s")).na.fill(0.0)

@@ -19,10 +19,10 @@ from snapgrid.functions import blanks_to_null, parse_int_prefix, rejection_flag,
 from snapgrid.functions.numbers import has_no_leading_int
 from snapgrid.operators.conform import type_checks, typed_conform
 from snapgrid.operators.integrity import orphan_preflight, with_reference_flag
-from snapgrid.operators.loading import append_if_absent, assign_ids, quarantine_reason
+from snapgrid.operators.loading import append_if_absent, assign_ids, new_in_ranges, quarantine_reason
 from snapgrid.plans.production_reports import batch_file_profile, batch_month
 from snapgrid.sources.tables import SourceTables
-from snapgrid.sources.warehouse import Warehouse, spec_schema
+from snapgrid.sources.warehouse import Warehouse, publish, spec_schema
 from snapgrid.specs import (
     CARE_LEVELS, FACILITIES, HOURS_COLUMNS, NATUREZA_VALUES, OCCUPATIONS, PRIMARY_CARE_OCCUPATIONS,
     PROCEDURES, PRODUCTION, RULES, SHORT_NAMES, STAFF, TableSpec,
@@ -30,6 +30,8 @@ from snapgrid.specs import (
 
 LINE_ORDER = ["source_file", "line_no"]
 FACT_ID_ORDER = ["competencia", "cod_cnes", "cod_proced", "cod_cbo", "situacao"]
+# Facts are numbered and written in parts of about so many lines, however many arrive.
+LINES_PER_PART = 500_000
 REPORT_SCHEMA = ("table_name string, rows_read bigint, rows_inserted bigint, "
                  "rows_skipped bigint, rows_invalid bigint, status string")
 
@@ -164,12 +166,12 @@ def _require_free_ids(fresh: DataFrame, stored: DataFrame) -> None:
 def load(wh: Warehouse, p: Prepared, *, fail_on_invalid: bool = False) -> dict:
     """Run one table load into ``wh``; returns its report as a dict.
 
-    The tagged extract is checkpointed once, so counting, quarantining and
+    The tagged extract is written once, so counting, quarantining and
     inserting all read the same materialised lines. Lines quarantined by an earlier run
     are not quarantined again.
     """
     spec = p.spec
-    tagged = p.rows.withColumn("__reason", quarantine_reason(p.checks)).checkpoint()
+    tagged = publish(wh.spark, p.rows.withColumn("__reason", quarantine_reason(p.checks)), "tagged-lines")
     counts = tagged.agg(F.count(F.lit(1)).alias("n"), F.count("__reason").alias("bad")).first()
     read, invalid = int(counts["n"]), int(counts["bad"])
     bad = tagged.where(F.col("__reason").isNotNull())
@@ -185,21 +187,24 @@ def load(wh: Warehouse, p: Prepared, *, fail_on_invalid: bool = False) -> dict:
     if spec.partition_by:
         months = [r[0] for r in valid.select("competencia").distinct().collect()]
         stored = stored.where(F.col("competencia").isin(months))
-    # Materialised before the append: the write never re-reads the table it extends, and
-    # numbering samples and reads these rows rather than recomputing the deduplication.
-    fresh = append_if_absent(valid, stored, spec.key, p.order).select(*p.columns).checkpoint()
-    if spec is PRODUCTION:
+    numbered = spec is PRODUCTION and "id" not in p.columns
+    # Materialised before the append, so the write never re-reads the table it extends.
+    if numbered:
+        parts = -(-(read - invalid) // LINES_PER_PART) or 1
+        fresh = new_in_ranges(valid, stored, spec.key, p.order, FACT_ID_ORDER, parts).select(*p.columns)
+        top = stored_table(wh, spec).agg(F.max("id")).first()[0] or 0
+        fresh = assign_ids(fresh.withColumn("id", F.lit(None).cast("bigint")), FACT_ID_ORDER, int(top), in_ranges=True)
+    else:
+        fresh = publish(wh.spark, append_if_absent(valid, stored, spec.key, p.order).select(*p.columns), "new-rows")
+    if spec is PRODUCTION and not numbered:
         facts = stored_table(wh, spec)
         top = facts.agg(F.max("id")).first()[0] or 0
-        if "id" in fresh.columns:
-            _require_free_ids(fresh, facts)
-        else:
-            fresh = fresh.withColumn("id", F.lit(None).cast("bigint"))
+        _require_free_ids(fresh, facts)
         fresh = assign_ids(fresh, FACT_ID_ORDER, int(top))
     given = [c for c in spec.column_names if c not in LINE_ORDER]
     inserted, *filled = fresh.agg(F.count(F.lit(1)), *[F.count(c) for c in given]).first()
     if inserted:
-        wh.append(fresh, spec.name, spec.partition_by, sort_by=[c for c in spec.key if c != "competencia"])
+        wh.append(fresh, spec.name, spec.partition_by, sort_by=[c for c in spec.key if c != "competencia"], in_order=numbered)
     return _report(spec.name, read, inserted, read - invalid - inserted, invalid, "loaded") | {"values_inserted": sum(filled)}
 
 

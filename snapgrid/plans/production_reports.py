@@ -307,24 +307,27 @@ def guard_single_month(production: DataFrame) -> DataFrame:
 def batch_file_profile(production: DataFrame) -> DataFrame:
     """Profile of each batch file: size, repeated lines, keys, conflicting keys, months."""
     sit = F.coalesce(F.col("situacao"), F.lit(""))
-    stats = production.groupBy("source_file").agg(
+    key_cols = ["cod_cnes", "competencia", "cod_proced", "cod_cbo"]
+    # A file has few facility months, so all but the line numbers and keys is counted from these.
+    months = production.groupBy("source_file", "cod_cnes", "competencia").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.countDistinct("line_no").alias("__distinct_lines"),
-        F.countDistinct("competencia").alias("months"),
-        F.countDistinct("cod_cnes").alias("facilities"),
         _count_if(F.col("situacao").isNull()).alias("null_situacao"),
         _count_if(F.col("situacao") == "").alias("empty_situacao"),
         _count_if(F.col("situacao").rlike("^ +$")).alias("blank_situacao"),
     )
-    key_cols = ["cod_cnes", "competencia", "cod_proced", "cod_cbo"]
-    complete = production.where(F.col("cod_cnes").isNotNull() & F.col("competencia").isNotNull()
-                                & F.col("cod_proced").isNotNull() & F.col("cod_cbo").isNotNull())
-    per_key = complete.groupBy("source_file", *key_cols, sit.alias("__sit")).agg(
-        F.countDistinct("line_no").alias("__lines")
-    )
-    keys = per_key.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("keys"), _count_if(F.col("__lines") >= 2).alias("conflicting_keys"),
+    stats = months.groupBy("source_file").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "null_situacao", "empty_situacao", "blank_situacao")],
+        F.countDistinct("competencia").alias("months"), F.countDistinct("cod_cnes").alias("facilities"),
     )
+    # Line numbers are dense: one bit for each tells the different ones.
+    numbered = production.where(F.col("line_no").isNotNull()).groupBy("source_file", F.bitmap_bucket_number("line_no").alias("__bucket"))
+    numbered = numbered.agg(F.bitmap_construct_agg(F.bitmap_bit_position("line_no")).alias("__bits"))
+    distinct_lines = numbered.groupBy("source_file").agg(F.sum(F.bitmap_count("__bits")).alias("__distinct_lines"))
+    complete = production.dropna(subset=key_cols).select("source_file", *key_cols, sit.alias("__sit"), "line_no")
+    per_key = complete.repartition("source_file", *key_cols).groupBy("source_file", *key_cols, "__sit").agg(
+        (F.min("line_no") < F.max("line_no")).alias("__conflicting"))
+    keys = per_key.groupBy("source_file").agg(F.count(F.lit(1)).alias("keys"), _count_if(F.col("__conflicting")).alias("conflicting_keys"))
+    stats = stats.join(distinct_lines, "source_file", "left").withColumn("__distinct_lines", F.coalesce("__distinct_lines", F.lit(0)))
     joined = stats.join(keys, "source_file", "left")
     return joined.select(
         "source_file", "lines", (F.col("lines") - F.col("__distinct_lines")).alias("repeated_lines"),

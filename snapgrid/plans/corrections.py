@@ -20,12 +20,12 @@ from snapgrid.sources.tables import SourceTables
 FIGURES = ["qtd_apresentada", "qtd_aprovada", "val_apresentado", "val_aprovado"]
 
 
-def first_and_last(lines: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+def first_and_last(lines: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str], *more: Column) -> DataFrame:
     """Per key the first and the last line by ``order``, as the structs ``kept`` and ``newest``, where
-    the two differ in one of the ``values`` (null equals null). Both come from one
-    aggregation that combines map-side, so a key with many lines is no heavier than another."""
+    the two differ in one of the ``values`` (null equals null). ``more`` aggregates of the key's lines
+    come along."""
     line = F.struct(*order, *values)
-    ends = lines.groupBy(*key).agg(F.min(line).alias("kept"), F.max(line).alias("newest"))
+    ends = lines.groupBy(*key).agg(F.min(line).alias("kept"), F.max(line).alias("newest"), *more)
     same = F.lit(True)
     for c in values:
         same = same & F.col(f"kept.{c}").eqNullSafe(F.col(f"newest.{c}"))
@@ -37,16 +37,14 @@ def skipped_corrections(production: DataFrame) -> DataFrame:
     that the newest line would make. Lines with a null key part are left out; a file that
     was delivered twice unchanged adds nothing."""
     lines = production.select(*LINE_ORDER, *FACT_KEY, *FIGURES).withColumn("situacao", status_sentinel("situacao")).dropna(subset=FACT_KEY)
-    changed = first_and_last(lines, FACT_KEY, LINE_ORDER, FIGURES)
-    # Only the lines of changed keys are counted.
-    counts = lines.join(sized_broadcast(changed.select(*FACT_KEY)), FACT_KEY, "left_semi") \
-        .groupBy(*FACT_KEY).agg(F.count_distinct(*LINE_ORDER).alias("lines"))
+    # The lines of a fact are brought together once, and compared and counted there.
+    changed = first_and_last(lines.repartition(*FACT_KEY), FACT_KEY, LINE_ORDER, FIGURES, F.count_distinct(*LINE_ORDER).alias("lines"))
 
     def change(c: str) -> Column:
         kind = "bigint" if c.startswith("qtd_") else "decimal(13,2)"
         return (F.col(f"newest.{c}").cast(kind) - F.col(f"kept.{c}").cast(kind)).cast(kind).alias(f"{c}_change")
 
-    return changed.join(counts, FACT_KEY).select(
+    return changed.select(
         *FACT_KEY, "lines", F.col("kept.source_file").alias("kept_file"), F.col("kept.line_no").alias("kept_line"),
         F.col("newest.source_file").alias("newest_file"), F.col("newest.line_no").alias("newest_line"), *map(change, FIGURES))
 

@@ -50,11 +50,11 @@ def count_flags(df: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
 
 def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Key values on two or more rows (rows with a null key part never conflict):
-    (key..., occurrences, distinct_rows). Two partial-aggregated passes."""
+    (key..., occurrences, distinct_rows). The rows of a key are brought together once, for both sums."""
     complete = df
     for c in key:
         complete = complete.where(F.col(c).isNotNull())
-    per_row = complete.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    per_row = complete.repartition(*key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
     per_key = per_row.groupBy(*key).agg(
         F.sum("__n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("distinct_rows"))
     return per_key.where(F.col("occurrences") >= 2)

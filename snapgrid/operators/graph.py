@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapgrid.session import scratch_path
+from snapgrid.session import scratch_path, shuffles_released
 
 
 def _written(links: DataFrame) -> DataFrame:
     path = scratch_path(links.sparkSession, "links")
-    links.write.parquet(path)
+    with shuffles_released(links.sparkSession):
+        links.write.parquet(path)
     return links.sparkSession.read.schema(links.schema).parquet(path)
 
 

@@ -1,9 +1,12 @@
 """How often lines travel between tasks, and where they are sorted. The lines are made up for the tests."""
 
 import datetime as dt
+import time
+from pathlib import Path
 
 import pytest
 
+from snapgrid.llm.store import stored
 from snapgrid.operators.integrity import duplicate_keys
 from snapgrid.operators.loading import new_in_ranges
 from snapgrid.plans.corrections import skipped_corrections
@@ -53,3 +56,17 @@ def test_clusters_read_the_production_once(lines):
 def test_a_batch_adds_one_file_to_each_month(spark, lines, tmp_path):
     store_batch(lines.repartition(8), str(tmp_path / "facts"))
     assert len(list((tmp_path / "facts").rglob("*.parquet"))) == 2
+
+
+
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    local = Path(spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()[0])
+    before = set(local.rglob("shuffle_*.data"))
+    spark.range(1000).repartition(3).write.format("noop").mode("overwrite").save()
+    kept = set(local.rglob("shuffle_*.data"))
+    assert kept - before
+    stored(spark.range(1000).repartition(3), "numbers")
+    deadline = time.monotonic() + 20  # executors delete the files in the background
+    while set(local.rglob("shuffle_*.data")) - kept and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not set(local.rglob("shuffle_*.data")) - kept

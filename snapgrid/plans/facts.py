@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapgrid.functions import parse_int_prefix, rejection_flag, status_sentinel
-from snapgrid.operators.dedup import first_per_key
+from snapgrid.operators.dedup import brought_together, first_per_key
 from snapgrid.specs import HOURS_COLUMNS
 
 FACT_KEY = ["cod_cnes", "competencia", "cod_proced", "cod_cbo", "situacao"]
@@ -35,7 +35,8 @@ def production_facts(production: DataFrame, columns=None, *, by_month: bool = Fa
     if columns is not None:
         keep = list(dict.fromkeys(LINE_ORDER + FACT_KEY + list(columns)))
         df = df.select(*keep)
-    return first_per_key(df.repartition(*(FACILITY_MONTH if by_month else together)), FACT_KEY, LINE_ORDER, null_keys_merge=False)
+    df = df.repartition(*FACILITY_MONTH) if by_month else brought_together(df, *together)
+    return first_per_key(df, FACT_KEY, LINE_ORDER, null_keys_merge=False)
 
 
 def with_rejection(facts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from snapgrid.llm.store import stored
+from snapgrid.operators import dedup
 from snapgrid.operators.integrity import duplicate_keys
 from snapgrid.operators.loading import new_in_ranges
 from snapgrid.plans.corrections import skipped_corrections
@@ -58,6 +59,11 @@ def test_a_batch_adds_one_file_to_each_month(spark, lines, tmp_path):
     assert len(list((tmp_path / "facts").rglob("*.parquet"))) == 2
 
 
+def test_many_lines_are_spread_over_more_tasks(lines, capsys, monkeypatch):
+    monkeypatch.setattr(dedup, "LINES_PER_PART", 1)
+    for table in (production_facts(lines),):
+        assert ", 60), REPARTITION_BY_NUM" in plan_of(table, capsys)
+
 
 def test_a_stored_table_leaves_no_shuffle_files(spark):
     local = Path(spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()[0])

@@ -35,8 +35,7 @@ def production_facts(production: DataFrame, columns=None, *, by_month: bool = Fa
     if columns is not None:
         keep = list(dict.fromkeys(LINE_ORDER + FACT_KEY + list(columns)))
         df = df.select(*keep)
-    df = df.repartition(*FACILITY_MONTH) if by_month else brought_together(df, *together)
-    return first_per_key(df, FACT_KEY, LINE_ORDER, null_keys_merge=False)
+    return first_per_key(brought_together(df, *(FACILITY_MONTH if by_month else together)), FACT_KEY, LINE_ORDER, null_keys_merge=False)
 
 
 def with_rejection(facts: DataFrame) -> DataFrame:

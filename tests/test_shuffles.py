@@ -61,7 +61,7 @@ def test_a_batch_adds_one_file_to_each_month(spark, lines, tmp_path):
 
 def test_many_lines_are_spread_over_more_tasks(lines, capsys, monkeypatch):
     monkeypatch.setattr(dedup, "LINES_PER_PART", 1)
-    for table in (production_facts(lines),):
+    for table in (production_facts(lines), production_facts(lines, by_month=True)):
         assert ", 60), REPARTITION_BY_NUM" in plan_of(table, capsys)
 
 

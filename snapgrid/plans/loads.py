@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from snapgrid.functions import blanks_to_null, parse_int_prefix, rejection_flag, status_sentinel
 from snapgrid.functions.numbers import has_no_leading_int
 from snapgrid.operators.conform import type_checks, typed_conform
+from snapgrid.operators.dedup import LINES_PER_PART
 from snapgrid.operators.integrity import orphan_preflight, with_reference_flag
 from snapgrid.operators.loading import append_if_absent, assign_ids, new_in_ranges, quarantine_reason
 from snapgrid.plans.production_reports import batch_file_profile, batch_month
@@ -30,8 +31,6 @@ from snapgrid.specs import (
 
 LINE_ORDER = ["source_file", "line_no"]
 FACT_ID_ORDER = ["competencia", "cod_cnes", "cod_proced", "cod_cbo", "situacao"]
-# Facts are numbered and written in parts of about so many lines, however many arrive.
-LINES_PER_PART = 500_000
 REPORT_SCHEMA = ("table_name string, rows_read bigint, rows_inserted bigint, "
                  "rows_skipped bigint, rows_invalid bigint, status string")
 
@@ -178,7 +177,9 @@ def load(wh: Warehouse, p: Prepared, *, fail_on_invalid: bool = False) -> dict:
     if invalid:
         bad = bad.drop(*[c for c in bad.columns if c.startswith("__") and c != "__reason"]).withColumnRenamed("__reason", "reason")
         table = f"{spec.name}__quarantine"
-        wh.append(bad.exceptAll(wh.read(table, bad.schema)), table)
+        known = wh.read(table, bad.schema)
+        # Comparing brings all faulty lines together, so the first load of a table goes without.
+        wh.append(bad if known.isEmpty() else bad.exceptAll(known), table)
     valid = tagged.where(F.col("__reason").isNull()).select(*dict.fromkeys(p.order + p.columns))
     if fail_on_invalid and invalid:
         keys = valid.select(*spec.key).distinct().count()

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapgrid.functions import cap_class, months_between_starts
+from snapgrid.operators.dedup import brought_together
 from snapgrid.operators.joins import catalog_enrich, membership_flag, sized_broadcast
 from snapgrid.operators.temporal import asof_join
 from snapgrid.plans.facts import hours_total, production_facts, staff_rows
@@ -324,7 +325,7 @@ def batch_file_profile(production: DataFrame) -> DataFrame:
     numbered = numbered.agg(F.bitmap_construct_agg(F.bitmap_bit_position("line_no")).alias("__bits"))
     distinct_lines = numbered.groupBy("source_file").agg(F.sum(F.bitmap_count("__bits")).alias("__distinct_lines"))
     complete = production.dropna(subset=key_cols).select("source_file", *key_cols, sit.alias("__sit"), "line_no")
-    per_key = complete.repartition("source_file", *key_cols).groupBy("source_file", *key_cols, "__sit").agg(
+    per_key = brought_together(complete, "source_file", *key_cols).groupBy("source_file", *key_cols, "__sit").agg(
         (F.min("line_no") < F.max("line_no")).alias("__conflicting"))
     keys = per_key.groupBy("source_file").agg(F.count(F.lit(1)).alias("keys"), _count_if(F.col("__conflicting")).alias("conflicting_keys"))
     stats = stats.join(distinct_lines, "source_file", "left").withColumn("__distinct_lines", F.coalesce("__distinct_lines", F.lit(0)))

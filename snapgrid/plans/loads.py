@@ -393,19 +393,28 @@ def warehouse_initial_load_job(spark: SparkSession, folder: str) -> DataFrame:
     return initial_load(spark, SourceTables(spark, folder), wh)
 
 
+def batch_files(production: DataFrame) -> DataFrame:
+    """The names of the batch files. They are stored, or else Spark would work out the month of every line's file again."""
+    return production.select("source_file").distinct().checkpoint()
+
+
+def lines_of_batches(production: DataFrame, wanted) -> DataFrame:
+    """The lines of the batch files whose month in the name is ``wanted``. Only names of files go over the driver."""
+    files = batch_files(production).where(wanted(batch_month(F.col("source_file")))).collect()
+    return production.where(F.col("source_file").isin([row["source_file"] for row in files]))
+
+
 def incremental_month(spark: SparkSession, t: SourceTables, wh: Warehouse, month) -> dict:
     """Append the lines of batch files named for ``month`` to the stored fact table."""
-    lines = t.production.where(batch_month(F.col("source_file")) == F.lit(month))
-    return load_batch(wh, t, lines)
+    return load_batch(wh, t, lines_of_batches(t.production, lambda batch: batch == F.lit(month)))
 
 
 def monthly_incremental_load_job(spark: SparkSession, folder: str, month=None) -> DataFrame:
     """Store every earlier batch, then append batch ``month`` (default: the latest batch)."""
     t = SourceTables(spark, folder)
     if month is None:
-        month = t.production.agg(F.max(batch_month(F.col("source_file")))).first()[0]
+        month = batch_files(t.production).agg(F.max(batch_month(F.col("source_file")))).first()[0]
     wh = Warehouse.fresh(spark, "incremental")
-    earlier = t.production.where(batch_month(F.col("source_file")) < F.lit(month))
-    load_batch(wh, t, earlier)
+    load_batch(wh, t, lines_of_batches(t.production, lambda batch: batch < F.lit(month)))
     incremental_month(spark, t, wh, month)
     return _stored_output(wh, PRODUCTION, PRODUCTION.column_names + ["is_glosada"])

@@ -12,7 +12,9 @@ from snapgrid.operators.integrity import duplicate_keys
 from snapgrid.operators.loading import new_in_ranges
 from snapgrid.plans.corrections import skipped_corrections
 from snapgrid.plans.facts import FACT_KEY, LINE_ORDER, production_facts
+from snapgrid.plans.loads import lines_of_batches
 from snapgrid.plans.models import facility_procedure_clusters
+from snapgrid.plans.production_reports import batch_file_profile
 from snapgrid.sources.warehouse import read_if_stored
 from snapgrid.streaming.production import store_batch
 
@@ -61,7 +63,7 @@ def test_a_batch_adds_one_file_to_each_month(spark, lines, tmp_path):
 
 def test_many_lines_are_spread_over_more_tasks(lines, capsys, monkeypatch):
     monkeypatch.setattr(dedup, "LINES_PER_PART", 1)
-    for table in (production_facts(lines), production_facts(lines, by_month=True)):
+    for table in (production_facts(lines), production_facts(lines, by_month=True), batch_file_profile(lines)):
         assert ", 60), REPARTITION_BY_NUM" in plan_of(table, capsys)
 
 
@@ -76,3 +78,10 @@ def test_a_stored_table_leaves_no_shuffle_files(spark):
     while set(local.rglob("shuffle_*.data")) - kept and time.monotonic() < deadline:
         time.sleep(0.2)
     assert not set(local.rglob("shuffle_*.data")) - kept
+
+
+def test_batches_are_chosen_by_the_month_in_their_name(spark):
+    names = ["batch_2024-01.csv", "batch_2024-02.csv", "unnamed.csv", None]
+    lines = spark.createDataFrame([(name, n) for n in range(2) for name in names], "source_file string, line_no long")
+    chosen = lines_of_batches(lines, lambda month: month < dt.date(2024, 2, 1))
+    assert sorted(chosen.collect()) == [("batch_2024-01.csv", 0), ("batch_2024-01.csv", 1)]

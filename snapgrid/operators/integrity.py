@@ -96,4 +96,11 @@ def orphan_preflight(df: DataFrame, parent: DataFrame, key: Sequence[str]) -> Da
     keys = df.select(*key)
     for c in key:
         keys = keys.where(F.col(c).isNotNull())
-    return keys.distinct().join(parent.select(*key).distinct(), list(key), "left_anti")
+    return without_parent(keys.distinct(), parent, key)
+
+
+def without_parent(keys: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``keys``, which are sums or distinct values of many lines, whose ``key`` has no parent row.
+    Spark would move an anti join below the sums, and then shuffle and sort every line; it leaves a left join above them."""
+    known = parent.select(*key).distinct().withColumn("__known", F.lit(True))
+    return keys.join(known, list(key), "left").where(F.col("__known").isNull()).drop("__known")

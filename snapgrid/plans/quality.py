@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from snapgrid.functions import blanks_to_null
 from snapgrid.functions.numbers import has_no_leading_int
 from snapgrid.operators.integrity import (
-    count_flags, domain_flags, duplicate_keys, referencing_counts, with_reference_flag,
+    count_flags, domain_flags, duplicate_keys, referencing_counts, with_reference_flag, without_parent,
 )
 from snapgrid.sources.tables import SourceTables
 from snapgrid.specs import CARE_LEVELS, HOURS_COLUMNS, NATUREZA_VALUES
@@ -21,12 +21,11 @@ PAIR = ["cod_cnes", "competencia"]
 
 def orphan_facility_months(production: DataFrame, staff: DataFrame, snapshots: DataFrame) -> DataFrame:
     """(facility, month) pairs of production or staff lines without an exact snapshot."""
-    known = snapshots.select(*PAIR).distinct()
 
     def orphans(lines: DataFrame, source: str) -> DataFrame:
         per_pair = lines.where(F.col("cod_cnes").isNotNull() & F.col("competencia").isNotNull()) \
             .groupBy(*PAIR).agg(F.count(F.lit(1)).alias("lines"))
-        return per_pair.join(known, PAIR, "left_anti").select(F.lit(source).alias("source"), *PAIR, "lines")
+        return without_parent(per_pair, snapshots, PAIR).select(F.lit(source).alias("source"), *PAIR, "lines")
 
     return orphans(production, "production").unionByName(orphans(staff, "staff"))
 

@@ -8,12 +8,13 @@ import pytest
 
 from snapgrid.llm.store import stored
 from snapgrid.operators import dedup
-from snapgrid.operators.integrity import duplicate_keys
+from snapgrid.operators.integrity import duplicate_keys, orphan_preflight
 from snapgrid.operators.loading import new_in_ranges
 from snapgrid.plans.corrections import skipped_corrections
 from snapgrid.plans.facts import FACT_KEY, LINE_ORDER, production_facts
 from snapgrid.plans.loads import lines_of_batches
 from snapgrid.plans.models import facility_procedure_clusters
+from snapgrid.plans.quality import orphan_facility_months
 from snapgrid.plans.production_reports import batch_file_profile
 from snapgrid.sources.warehouse import read_if_stored
 from snapgrid.streaming.production import store_batch
@@ -80,6 +81,12 @@ def test_a_stored_table_leaves_no_shuffle_files(spark):
     assert not set(local.rglob("shuffle_*.data")) - kept
 
 
+def test_lines_are_counted_before_they_look_for_a_snapshot(lines, capsys):
+    for table in (orphan_facility_months(lines, lines, lines), orphan_preflight(lines, lines, ["cod_cnes", "competencia"])):
+        plan = plan_of(table, capsys)
+        assert plan.index("Join") < plan.index("HashAggregate")  # the plan reads from its last step to its first
+
+
 def test_batches_are_chosen_by_the_month_in_their_name(spark):
     names = ["batch_2024-01.csv", "batch_2024-02.csv", "unnamed.csv", None]
     lines = spark.createDataFrame([(name, n) for n in range(2) for name in names], "source_file string, line_no long")

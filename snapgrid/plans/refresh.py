@@ -12,15 +12,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapgrid.operators.joins import sized_broadcast
+from snapgrid.operators.joins import counted_broadcast
 from snapgrid.operators.temporal import asof_join
 from snapgrid.plans.facts import LINE_ORDER
 from snapgrid.plans.views import CLASSIFIED_COLUMNS, classified_production, first_rule_per_pair
+from snapgrid.session import setting
 from snapgrid.sources.monthly import MonthlyTable
 from snapgrid.sources.warehouse import publish
 
 FACILITY_MONTH = ["cod_cnes", "competencia"]
 PAIR = ["cod_proced", "cod_cbo"]
+FACILITY_SHOWN = ("nome_fantasia", "tipo_estabelecimento", "nivel_atencao")
+# Stored rows are sorted by month where they are read, so a task should read few of them.
+SPLIT = "16m"
 
 
 class Sources(NamedTuple):
@@ -37,18 +41,21 @@ class Sources(NamedTuple):
 
 def build_classified(spark: SparkSession, root: str, sources: Sources) -> MonthlyTable:
     """Store the classified production of ``sources`` under ``root``."""
-    rows = classified_production(*sources)
+    rows = classified_production(*sources, in_months=True)
     table = MonthlyTable(spark, root, rows.schema)
     table.replace(rows)
     return table
 
 
 def months_touched(sources: Sources, production: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """(cod_cnes, competencia) with new lines, or whose newest snapshot up to that month is a new one."""
-    known = sources.production.select(*FACILITY_MONTH).distinct()
-    taken = asof_join(known, sources.snapshots, ["cod_cnes"], "competencia", "competencia", {}, snapshot_as="taken")
-    late = snapshots.select("cod_cnes", F.col("competencia").alias("taken")).distinct()
-    moved = taken.join(late, ["cod_cnes", "taken"], "left_semi").select(*FACILITY_MONTH)
+    """(cod_cnes, competencia) with new lines, or where the new snapshots change what the table shows of the facility."""
+    months = sources.production.select(*FACILITY_MONTH).distinct()
+    earlier = sources.snapshots.join(snapshots.select(*FACILITY_MONTH).distinct(), FACILITY_MONTH, "left_anti")
+    for rows, name in ((earlier, "before"), (sources.snapshots, "after")):
+        columns = {c: f"__{name}_{c}" for c in (*FACILITY_SHOWN, "found")}  # "found" tells empty attributes from no snapshot
+        months = asof_join(months, rows.withColumn("found", F.lit(True)), ["cod_cnes"], "competencia", "competencia", columns, how="left")
+        months = months.withColumn(name, F.struct(*columns.values())).drop(*columns.values())
+    moved = months.where(~F.col("before").eqNullSafe(F.col("after"))).select(*FACILITY_MONTH)
     return production.select(*FACILITY_MONTH).union(moved).distinct()
 
 
@@ -61,10 +68,10 @@ def refresh_classified(table: MonthlyTable, sources: Sources, production: DataFr
     pairs = first_rule_per_pair(sources.rules).select(*PAIR, "line_no").join(rules.select(*PAIR, "line_no").distinct(), [*PAIR, "line_no"], "left_semi")
     pairs = publish(spark, pairs.select(*PAIR), "rules-touched")
 
-    def touched(rows: DataFrame) -> DataFrame:
-        marked = rows.join(sized_broadcast(months.withColumn("__month", F.lit(True))), FACILITY_MONTH, "left")
-        marked = marked.join(sized_broadcast(pairs.withColumn("__rule", F.lit(True))), PAIR, "left")
-        return marked.where("__month or __rule").select(*rows.columns)
+    def touched(rows: DataFrame, wanted: bool = True) -> DataFrame:
+        marked = rows.join(counted_broadcast(months).withColumn("__month", F.lit(True)), FACILITY_MONTH, "left")
+        marked = marked.join(counted_broadcast(pairs).withColumn("__rule", F.lit(True)), PAIR, "left")
+        return marked.where(F.coalesce(F.expr("__month or __rule"), F.lit(False)) == wanted).select(*rows.columns)
 
     def side(rows: DataFrame, new: bool) -> DataFrame:
         row = F.struct(*[c for c in CLASSIFIED_COLUMNS if c not in LINE_ORDER])
@@ -75,14 +82,15 @@ def refresh_classified(table: MonthlyTable, sources: Sources, production: DataFr
 
     again = classified_production(*sources._replace(production=touched(sources.production)))
     both = side(touched(table.read()), False).union(side(again, True)).groupBy(*LINE_ORDER).agg(only(False).alias("before"), only(True).alias("after"))
-    changes = publish(spark, both.where(~F.col("before").eqNullSafe(F.col("after"))), "classified-changes")
+    both = publish(spark, both, "classified-again")
+    changes = both.where(~F.col("before").eqNullSafe(F.col("after")))
 
     month = F.coalesce("after.competencia", "before.competencia").alias("competencia")
     stale = changes.select(month).distinct()
-    gone = sized_broadcast(changes.where("before is not null").select(F.col("source_file").alias("__file"), F.col("line_no").alias("__line")))
-    kept = table.read().join(F.broadcast(stale), "competencia", "left_semi")  # bounded by the calendar
-    kept = kept.join(gone, F.col("source_file").eqNullSafe(F.col("__file")) & F.col("line_no").eqNullSafe(F.col("__line")), "left_anti")
-    table.replace(kept.unionByName(changes.where("after is not null").select(*LINE_ORDER, "after.*")), stale)
+    again = both.where("after is not null").select(*LINE_ORDER, "after.*").hint("rebalance", "competencia")
+    rows = touched(table.read(), False).unionByName(again).join(F.broadcast(stale), "competencia", "left_semi")  # bounded by the calendar
+    with setting(spark, "spark.sql.files.maxPartitionBytes", SPLIT):
+        table.replace(rows, stale)
 
     change = F.when(F.isnull("before"), "added").when(F.isnull("after"), "removed").otherwise("changed")
     return changes.select(

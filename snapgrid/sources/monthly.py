@@ -34,10 +34,10 @@ class MonthlyTable:
 
     def replace(self, rows: DataFrame, months: DataFrame | None = None) -> None:
         """Put ``rows`` in place of all rows of the ``months``, by default of those that ``rows`` has.
-        A month without rows becomes empty."""
+        A month without rows becomes empty. The rows are written where they are, with a file for each month
+        in a task, so they should come with few months in each."""
         batch = f"b{uuid.uuid4().hex}"
-        spread = rows.select(*self.schema.names).withColumn("batch", F.lit(batch)).hint("rebalance", self.month)
-        spread.write.mode("append").partitionBy("batch", self.month).parquet(f"{self.root}/rows")
+        rows.select(*self.schema.names).write.partitionBy(self.month).parquet(f"{self.root}/rows/batch={batch}")
         if months is None:
             months = self._rows().where(F.col("batch") == batch)
         version = (self._commits().agg(F.max("version")).first()[0] or 0) + 1

@@ -5,9 +5,10 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from snapgrid.llm.store import stored
-from snapgrid.operators import dedup
+from snapgrid.operators import dedup, temporal
 from snapgrid.operators.integrity import duplicate_keys, orphan_preflight
 from snapgrid.operators.loading import new_in_ranges
 from snapgrid.plans.corrections import skipped_corrections
@@ -87,6 +88,14 @@ def test_lines_are_counted_before_they_look_for_a_snapshot(lines, capsys):
         assert plan.index("Join") < plan.index("HashAggregate")  # the plan reads from its last step to its first
 
 
+def test_facts_stay_where_they_are_when_facilities_rarely_change(lines, capsys):
+    snapshots = lines.select("cod_cnes", "competencia").distinct().withColumn("status", F.when(F.col("cod_cnes") < "3", F.lit("ATIVO")))
+    few, many = (temporal.asof_join(lines, snapshots, ["cod_cnes"], "competencia", "competencia", {"status": "status"}, broadcast_limit=limit)
+                 for limit in (1, 0))
+    assert "Exchange hashpartitioning" not in plan_of(few, capsys)
+    assert few.columns == many.columns and sorted(map(str, few.collect())) == sorted(map(str, many.collect()))
+
+
 def test_batches_are_chosen_by_the_month_in_their_name(spark):
     names = ["batch_2024-01.csv", "batch_2024-02.csv", "unnamed.csv", None]
     lines = spark.createDataFrame([(name, n) for n in range(2) for name in names], "source_file string, line_no long")

@@ -20,6 +20,7 @@ from snapgrid.functions.numbers import has_no_leading_int
 from snapgrid.operators.conform import type_checks, typed_conform
 from snapgrid.operators.dedup import LINES_PER_PART
 from snapgrid.operators.integrity import orphan_preflight, with_reference_flag
+from snapgrid.operators.joins import counted_broadcast
 from snapgrid.operators.loading import append_if_absent, assign_ids, new_in_ranges, quarantine_reason
 from snapgrid.plans.production_reports import batch_file_profile, batch_month
 from snapgrid.sources.tables import SourceTables
@@ -100,6 +101,16 @@ def _named_snapshots(snapshots: DataFrame) -> DataFrame:
     return named.where(F.col("nome_fantasia").isNotNull()).select("cod_cnes", "competencia")
 
 
+def _snapshot_reference(df: DataFrame, snapshots: DataFrame, checks: list) -> DataFrame:
+    """Flag the lines of a facility month without a snapshot. These months are found first: they are few beside the
+    lines and the registry, which would both have to be shuffled to meet."""
+    pair, flag = ["cod_cnes", "competencia"], "__no_snapshot_for_month"
+    missing = publish(df.sparkSession, orphan_preflight(df, _named_snapshots(snapshots), pair), "months-without-snapshot")
+    checks.append(("no_snapshot_for_month", F.col(flag)))
+    flagged = df.join(counted_broadcast(missing).withColumn(flag, F.lit(True)), pair, "left")
+    return flagged.select(*df.columns, F.coalesce(flag, F.lit(False)).alias(flag))
+
+
 def prepare_staff(raw: DataFrame, snapshots: DataFrame, occupations: DataFrame) -> Prepared:
     spec = STAFF
     rows = blanks_to_null(typed_conform(raw, spec, keep=LINE_ORDER, flag_types=True, skip=HOURS_COLUMNS))
@@ -109,8 +120,7 @@ def prepare_staff(raw: DataFrame, snapshots: DataFrame, occupations: DataFrame)
         checks.append((f"malformed_{c}", F.col(f"__malformed_{c}")))
     rows = _reference(rows, blanks_to_null(occupations.select("cod_cbo")), ["cod_cbo"], ["cod_cbo"],
                       "unknown_cod_cbo", checks)
-    rows = _reference(rows, _named_snapshots(snapshots), ["cod_cnes", "competencia"], ["cod_cnes", "competencia"],
-                      "no_snapshot_for_month", checks)
+    rows = _snapshot_reference(rows, snapshots, checks)
     for c in HOURS_COLUMNS:
         rows = rows.withColumn(c, parse_int_prefix(c))
     return Prepared(spec, rows, checks, LINE_ORDER, spec.column_names)
@@ -132,8 +142,7 @@ def prepare_production(raw: DataFrame, snapshots: DataFrame, procedures: DataFra
                       "unknown_cod_proced", checks)
     rows = _reference(rows, blanks_to_null(occupations.select("cod_cbo")), ["cod_cbo"], ["cod_cbo"],
                       "unknown_cod_cbo", checks)
-    rows = _reference(rows, _named_snapshots(snapshots), ["cod_cnes", "competencia"], ["cod_cnes", "competencia"],
-                      "no_snapshot_for_month", checks)
+    rows = _snapshot_reference(rows, snapshots, checks)
     rows = rows.withColumn("is_glosada", rejection_flag("situacao"))
     return Prepared(spec, rows, checks, _lines_of(raw) or spec.column_names, spec.column_names + ["is_glosada", *supplied])
 

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapgrid.llm.store import stored
-from snapgrid.operators import dedup, temporal
+from snapgrid.operators import dedup, integrity, temporal
 from snapgrid.operators.integrity import duplicate_keys, orphan_preflight
 from snapgrid.operators.loading import new_in_ranges
 from snapgrid.plans.corrections import skipped_corrections
 from snapgrid.plans.facts import FACT_KEY, LINE_ORDER, production_facts
-from snapgrid.plans.loads import lines_of_batches
+from snapgrid.plans.loads import lines_of_batches, prepare_production
 from snapgrid.plans.models import facility_procedure_clusters
 from snapgrid.plans.quality import orphan_facility_months
 from snapgrid.plans.production_reports import batch_file_profile
@@ -88,6 +88,16 @@ def test_lines_are_counted_before_they_look_for_a_snapshot(lines, capsys):
         assert plan.index("Join") < plan.index("HashAggregate")  # the plan reads from its last step to its first
 
 
+def test_lines_stay_where_they_are_when_the_registry_is_large(spark, lines, capsys, monkeypatch):
+    # Only sides with one key are small here.
+    monkeypatch.setattr(integrity, "sized_broadcast", lambda df: df.hint("merge") if len(df.columns) > 2 else F.broadcast(df))
+    snapshots = lines.where("line_no < 20").withColumn("nome_fantasia", F.lit("Clinic"))
+    catalogs = [lines.select("cod_proced"), lines.select("cod_cbo")]
+    prepared = prepare_production(lines, snapshots.where("cod_cnes <> '1'"), *catalogs)
+    assert prepared.rows.where("__no_snapshot_for_month").count() == 12
+    assert "SortMergeJoin" not in plan_of(prepared.rows, capsys)
+
+
 def test_facts_stay_where_they_are_when_facilities_rarely_change(lines, capsys):
     snapshots = lines.select("cod_cnes", "competencia").distinct().withColumn("status", F.when(F.col("cod_cnes") < "3", F.lit("ATIVO")))
     few, many = (temporal.asof_join(lines, snapshots, ["cod_cnes"], "competencia", "competencia", {"status": "status"}, broadcast_limit=limit)
